@@ -34,14 +34,18 @@ def csv_plays(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("artist") != "")
 
 
-def last_write_wins(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+def last_write_wins(
+    rows: DataFrame, key: Sequence[str], values: Sequence[str], with_order: bool = False
+) -> DataFrame:
     """One row per key: the values of the row latest by (file_name, line_no).
 
-    A partial aggregate (max_by), so a hot key never collects its rows in one task.
+    A partial aggregate (max_by), so a hot key never collects its rows in one
+    task. ``with_order`` keeps the winning (file_name, line_no) as ``_order``.
     """
     order = F.struct("file_name", "line_no")
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values, order.alias("_order")), order).alias("_v"))
+    out = [*values, "_order"] if with_order else list(values)
+    return latest.select(*key, *[F.col(f"_v.{v}").alias(v) for v in out])
 
 
 def store_bucketed(
@@ -60,7 +64,7 @@ def store_bucketed(
     return spark.table(table)
 
 
-def session_item_rows(lines: DataFrame) -> DataFrame:
+def session_item_rows(lines: DataFrame, with_order: bool = False) -> DataFrame:
     p = csv_plays(lines).select(
         "file_name", "line_no",
         F.col("sessionId").try_cast("bigint").alias("session_id"),
@@ -69,7 +73,9 @@ def session_item_rows(lines: DataFrame) -> DataFrame:
         F.col("song").alias("song_title"),
         F.col("length").try_cast("double").alias("duration"),
     ).where(F.col("session_id").isNotNull() & F.col("item_in_session").isNotNull())
-    return last_write_wins(p, ["session_id", "item_in_session"], ["artist_name", "song_title", "duration"])
+    return last_write_wins(
+        p, ["session_id", "item_in_session"], ["artist_name", "song_title", "duration"], with_order
+    )
 
 
 def user_session_rows(lines: DataFrame) -> DataFrame:
