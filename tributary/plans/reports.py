@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from tributary.functions.common import ts_millis, user_id
 from tributary.operators.dedupe import distinct_except
@@ -367,7 +368,7 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc_fold(s):
     """Unicode NFC form, outer blanks removed, lower-cased (vectorised over Arrow batches)."""
     import unicodedata
