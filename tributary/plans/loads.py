@@ -302,9 +302,11 @@ WITH r AS (
          (src_file, ts, sessionId, itemInSession) AS o
   FROM log_events WHERE page = 'NextSong' AND TRY_CAST(trim(userId) AS INTEGER) IS NOT NULL
 )
-SELECT user_id, arg_min(firstName, o) AS first_name, arg_min(lastName, o) AS last_name,
-       arg_min(gender, o) AS gender, arg_max(level, o) AS level
-FROM r GROUP BY user_id"""
+SELECT user_id, f.a AS first_name, f.b AS last_name, f.c AS gender, level
+FROM (
+  SELECT user_id, arg_min({'a': firstName, 'b': lastName, 'c': gender}, o) AS f, arg_max(level, o) AS level
+  FROM r GROUP BY user_id
+)"""
 
 LOG_INCREMENTAL_RESTART_SQL = """
 SELECT src_file, count(*) AS rows, count(*) FILTER (WHERE page = 'NextSong') AS plays

@@ -386,7 +386,7 @@ u AS (
 ),
 g AS (
   SELECT song, artist, count(*) AS plays, count(DISTINCT user_id) AS listeners
-  FROM u GROUP BY song, artist ORDER BY plays DESC, song, artist LIMIT 100
+  FROM u GROUP BY song, artist ORDER BY plays DESC, song NULLS LAST, artist NULLS LAST LIMIT 100
 )
 SELECT g.song, g.artist, g.plays, g.listeners,
        EXISTS (SELECT 1 FROM song_meta s WHERE s.title = g.song
@@ -397,6 +397,8 @@ FROM g"""
 def unmatched_songs(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k most played (song, artist) pairs without an exact catalogue entry.
 
+    Ties go by song, then artist, in binary order with NULLs last.
+
     near_match tells whether a catalogue song of that title has the artist
     name after NFC normalisation, trimming and lower-casing; it is evaluated
     only on the k reported pairs and the catalogue rows of their titles.
@@ -412,7 +414,7 @@ def unmatched_songs(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     top = (
         u.groupBy("song", "artist")
         .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
-        .orderBy(F.desc("plays"), "song", "artist")
+        .orderBy(F.desc("plays"), F.asc_nulls_last("song"), F.asc_nulls_last("artist"))
         .limit(k)
     )
     cand = songs.select(F.col("title").alias("_t"), "artist_name").join(
