@@ -85,6 +85,8 @@ def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False) -> str
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
