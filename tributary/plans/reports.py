@@ -491,16 +491,32 @@ def song_plays_listeners(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_song_listeners(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Per played song: exact plays and HyperLogLog++ distinct listeners (rsd 1%).
-
-    The sketch has a fixed size per group, so memory does not grow with the
-    number of listeners; the estimate is deterministic for the same input.
+def approx_song_listeners(
+    spark: SparkSession, root: str, rsd: float = 0.02, exact_below: int = 100
+) -> DataFrame:
+    """Per played song: exact plays and estimated distinct listeners.
+
+    HyperLogLog++ (relative standard error ``rsd``) gives a fixed-size sketch
+    per song, so memory does not grow with listeners. Spark's sketch has no
+    sparse mode, so tiny counts can be off by one; songs whose estimate is at
+    most ``exact_below`` are therefore recounted exactly. That pass only sees
+    (song, listener) pairs of those small songs, so it is bounded by
+    ``exact_below`` pairs per song and never touches a hot song.
     """
-    m = _matched(spark, root)
-    return m.groupBy("song_id").agg(
+    m = _matched(spark, root).select("song_id", "user_id").cache()
+    est = m.groupBy("song_id").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct("user_id", rsd).alias("listeners_approx"),
+        F.approx_count_distinct("user_id", rsd).alias("_est"),
+    )
+    small = est.where(F.col("_est") <= exact_below).select("song_id")
+    exact = (
+        m.join(small, "song_id", "left_semi").where(F.col("user_id").isNotNull())
+        .distinct().groupBy("song_id").agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    return est.join(exact, "song_id", "left").select(
+        "song_id", "plays",
+        F.when(F.col("_est") <= exact_below, F.coalesce("_exact", F.lit(0)))
+        .otherwise(F.col("_est")).cast("bigint").alias("listeners_approx"),
     )
 
 
