@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from tributary.plans import fights, lake, loads, pages, reports, warehouse
+from tributary.plans import catalogue, fights, lake, loads, pages, reports, warehouse
 
 CASES = [
     (lake, n) for n in [
@@ -37,6 +37,8 @@ CASES = [
         "weight_class_summary", "referee_workload", "fighter_age_at_fight", "weight_class_physique",
         "fighter_career_stats", "fight_methods_by_year", "fights_by_country", "dq_foreign_key_orphans",
     ]
+] + [
+    (catalogue, n) for n in ["artist_attribute_conflicts", "song_version_conflicts"]
 ] + [
     (pages, n) for n in [
         "page_links", "page_fields", "page_label_values", "fighter_pages_extract",
