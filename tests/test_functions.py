@@ -95,3 +95,21 @@ def test_html_extraction(spark):
         ("height", "5' 4\""), ("stance", "Orthodox"), ("tag line", ""),
     ]
     assert r[1]["h"] == [] and r[1]["t"] is None and r[1]["h1"] is None and r[1]["items"] == []
+
+
+def test_fixed_point_rounds_half_up(spark):
+    from decimal import Decimal
+
+    from tributary.functions.common import fixed_point
+
+    got = one_col(spark, [2.5, 190.5, -2.5, 0.49999], lambda c: fixed_point(c, 18, 0), "double")
+    assert got == [Decimal(3), Decimal(191), Decimal(-3), Decimal(0)]
+
+
+def test_join_dimension_checks_size(spark):
+    from tributary.operators.joins import fits_broadcast, join_dimension
+
+    fact = spark.createDataFrame([(1,), (2,)], "k int")
+    dim = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert fits_broadcast(dim, 1) and not fits_broadcast(fact, 1)
+    assert sorted(tuple(r) for r in join_dimension(fact, dim, "k", max_rows=0).collect()) == [(1, "a"), (2, None)]

@@ -1,0 +1,32 @@
+"""Dimension joins with a checked broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have to be replicated to every task.
+BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "left",
+    max_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a fact with a dimension, replicating the dimension only when it is small.
+
+    Beyond ``max_rows`` the join stays a shuffle join, which adaptive execution
+    may still turn into a broadcast from measured sizes or split for skew.
+    """
+    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    return fact.join(side, on, how)

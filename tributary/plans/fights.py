@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tributary import schemas
 from tributary.functions import measures as M
 from tributary.functions.common import date_parts
+from tributary.operators.joins import join_dimension
 from tributary.operators.quality import fk_orphans
 from tributary.operators.sinks import read_back, write_parquet
 from tributary.session import use_utc, work_path
@@ -358,7 +359,7 @@ def fighter_age_at_fight(spark: SparkSession, root: str) -> DataFrame:
     prof = _profiles(spark, root).select(
         F.col("profile_url").alias("_p"), M.short_date(M.missing_to_null("dob")).alias("birth_date")
     )
-    j = sides.join(prof, sides["profile_url"] == prof["_p"], "left")
+    j = join_dimension(sides, prof, sides["profile_url"] == prof["_p"], "left")
     fd = M.long_date("date")
     return j.select(
         M.last_segment("fight_url").alias("fight_id"),
@@ -400,7 +401,7 @@ def weight_class_physique(spark: SparkSession, root: str) -> DataFrame:
         M.height_cm("height").alias("height_cm"),
         M.inches_cm("reach").alias("reach_cm"),
     )
-    j = wf.join(prof, wf["profile_url"] == prof["_p"], "left")
+    j = join_dimension(wf, prof, wf["profile_url"] == prof["_p"], "left")
     return j.groupBy("weight_class").agg(
         F.count(F.lit(1)).alias("fighters"),
         F.avg("height_cm").alias("avg_height_cm"),
@@ -435,7 +436,7 @@ def stance_matchup_results(spark: SparkSession, root: str) -> DataFrame:
     r = _rounds(spark, root)
     prof = _profiles(spark, root).select(F.col("profile_url").alias("_p"), F.trim("stance").alias("_st"))
     sides = r.groupBy("fight_url", "profile_url").agg(F.max("result").alias("result"))
-    sides = sides.join(prof, sides["profile_url"] == prof["_p"], "left").select(
+    sides = join_dimension(sides, prof, sides["profile_url"] == prof["_p"], "left").select(
         "fight_url", "profile_url", "result",
         F.when(F.col("_st").isNull() | (F.col("_st") == ""), F.lit("unknown")).otherwise(F.col("_st")).alias("stance"),
     )

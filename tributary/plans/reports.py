@@ -233,30 +233,30 @@ FROM l WHERE prev IS NOT NULL AND prev <> level"""
 def level_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Every change of a user's level between consecutive rows in time order.
 
-    Skew-safe: consecutive rows are compared inside (user, UTC day) buckets, so
-    a user with a large share of the log spreads over many tasks; the change
+    Skew-safe: consecutive rows are compared inside (user, UTC hour) buckets,
+    so a user with a large share of the log spreads over many tasks; the change
     across a bucket border compares each bucket's first level with the previous
-    non-empty bucket's last level, over a small per-(user, day) summary.
+    non-empty bucket's last level, over a small per-(user, hour) summary.
     """
     log = _log(spark, root)
     order = ["ts", "sessionId", "itemInSession"]
     r = log.select(
         user_id("userId").alias("user_id"), "ts", "sessionId", "itemInSession", "level",
-        F.to_date(ts_millis("ts")).alias("_day"),
+        F.date_trunc("hour", ts_millis("ts")).alias("_slot"),
     ).where(F.col("user_id").isNotNull())
-    w = Window.partitionBy("user_id", "_day").orderBy(*order)
+    w = Window.partitionBy("user_id", "_slot").orderBy(*order)
     inner = (
         r.withColumn("_prev", F.lag("level").over(w))
         .where(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("level")))
         .select("user_id", F.col("ts").alias("_ts"), F.col("_prev").alias("from_level"), F.col("level").alias("to_level"))
     )
     key = F.struct(*order)
-    summary = r.groupBy("user_id", "_day").agg(
+    summary = r.groupBy("user_id", "_slot").agg(
         F.min_by("level", key).alias("_first"),
         F.max_by("level", key).alias("_last"),
         F.min("ts").alias("_first_ts"),
     )
-    w2 = Window.partitionBy("user_id").orderBy("_day")
+    w2 = Window.partitionBy("user_id").orderBy("_slot")
     border = (
         summary.withColumn("_prev_last", F.lag("_last").over(w2))
         .where(F.col("_prev_last").isNotNull() & (F.col("_prev_last") != F.col("_first")))
