@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tributary.operators.merge import path_exists
 from tributary.session import shared_root
 
 LOAD_MODES = ("append", "truncate")
@@ -115,16 +116,14 @@ def append_new_keys(
     partitions the batch touches (dynamic partition pruning).
     """
     one = batch.dropDuplicates(list(key))
-    try:
+    if path_exists(spark, path):
         existing = spark.read.parquet(path).select(*key, *[c for c in partition_by if c not in key])
         cond = [one[k].eqNullSafe(existing[k]) for k in key]
         for c in partition_by:
             if c not in key:
                 cond.append(one[c] == existing[c])
         new = one.join(existing, cond, "left_anti")
-    except Exception as exc:  # no table yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    else:
         new = one
     # Fix the new rows before appending: the anti join reads the same table.
     shared_root(spark)

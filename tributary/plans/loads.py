@@ -17,7 +17,8 @@ from tributary.operators.sinks import append_new_keys, read_back, write_parquet,
 from tributary.operators.upsert import first_per_key, insert_or_ignore, update_latest
 from tributary.plans import lake
 from tributary.plans.log import PLAY_PAGE, plays
-from tributary.session import use_utc, work_path
+from tributary.operators.merge import path_exists
+from tributary.session import shared_root, use_utc, work_path
 from tributary.sources.tables import read_table
 
 FIRST_BATCH_END = dt.date(2024, 4, 30)
@@ -185,26 +186,26 @@ def incremental_load(
 ) -> int:
     """Load the log file by file, in src_file order, with a ledger of finished files.
 
-    Each step takes the next files not in the ledger, overwrites their
-    partitions of the fact (partitioned by src_file, dynamic overwrite, so a
-    half-written file is simply redone), then appends their ledger rows. A
-    restart skips ledger files; a rerun without new files changes nothing.
-    ``stop_after_steps`` ends the run early (to exercise restarts). Returns
-    the number of files loaded by this run.
+    Each step takes the next ``files_per_step`` files not in the ledger (only
+    those names reach the driver), overwrites their partitions of the fact
+    (partitioned by src_file, dynamic overwrite, so a half-written file is
+    simply redone), then appends their ledger rows. A restart skips ledger
+    files; a rerun without new files changes nothing. ``stop_after_steps``
+    ends the run early (to exercise restarts). Returns the number of files
+    loaded by this run.
     """
-    files = [r[0] for r in log.select("src_file").distinct().orderBy("src_file").collect()]
-    try:
-        done = {r[0] for r in spark.read.parquet(ledger_path).select("src_file").collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        done = set()
-    todo = [f for f in files if f not in done]
+    shared_root(spark)
+    files = log.select("src_file").distinct().checkpoint(eager=True)
     loaded = 0
-    for step, start in enumerate(range(0, len(todo), files_per_step)):
-        if stop_after_steps is not None and step >= stop_after_steps:
+    step = 0
+    while stop_after_steps is None or step < stop_after_steps:
+        if path_exists(spark, ledger_path):
+            pending = files.join(spark.read.parquet(ledger_path).select("src_file"), "src_file", "left_anti")
+        else:
+            pending = files
+        group = [r[0] for r in pending.orderBy("src_file").limit(files_per_step).collect()]
+        if not group:
             break
-        group = todo[start:start + files_per_step]
         rows = log.where(F.col("src_file").isin(group))
         (
             rows.where(F.col("page") == PLAY_PAGE)
@@ -220,6 +221,7 @@ def incremental_load(
         )
         ledger.coalesce(1).write.mode("append").parquet(ledger_path)
         loaded += len(group)
+        step += 1
     return loaded
 
 
