@@ -100,3 +100,71 @@ def test_serving_lookups_follow_tables(spark, root):
     items = [r.item_in_session for r in look.collect()]
     assert items == sorted(items)
     assert serving.session_item_lookup(spark, root).count() == 1
+
+
+def _sessions_by_hand(rows, gap_ms):
+    """Brute force: walk each user's plays in time order and cut at long gaps."""
+    out = {}
+    by_user = {}
+    for r in rows:
+        if r["page"] == "NextSong" and r["userId"] and r["userId"].strip() and r["ts"] is not None:
+            by_user.setdefault(int(r["userId"].strip()), []).append(r)
+    for u, rs in by_user.items():
+        rs.sort(key=lambda r: r["ts"])
+        seq, prev = 0, None
+        for r in rs:
+            if prev is None or r["ts"] - prev > gap_ms:
+                seq += 1
+            prev = r["ts"]
+            s = out.setdefault((u, seq), [None, None, 0, set()])
+            s[0] = r["ts"] if s[0] is None else min(s[0], r["ts"])
+            s[1] = r["ts"] if s[1] is None else max(s[1], r["ts"])
+            s[2] += 1
+            if r["sessionId"] is not None:
+                s[3].add(r["sessionId"])
+    return {k: (v[0], v[1], v[2], len(v[3])) for k, v in out.items()}
+
+
+def test_gap_sessions_match_brute_force(spark, tmp_path):
+    from tributary.schemas import LOG_EVENT
+
+    hour, gap = 3_600_000, reports.SESSION_GAP_MS
+    t0 = 1_541_000_000_000 - 1_541_000_000_000 % hour  # an hour border
+    # (userId, ts, sessionId, page, src_file): made-up plays covering gaps of exactly
+    # 30 minutes, equal times, hour borders, empty hours, repeated rows and NULLs.
+    spec = [
+        ("7", t0 - 60_000, 1, "NextSong", "a"),
+        ("7", t0 + 1_000, 1, "NextSong", "a"),
+        ("7", t0 + 1_000, 2, "NextSong", "a"),
+        ("7", t0 + 1_000 + gap, 2, "NextSong", "a"),
+        ("7", t0 + 1_000 + gap, 2, "NextSong", "b"),
+        ("7", t0 + 2_000 + 2 * gap, 3, "NextSong", "a"),
+        ("7", t0 + 5 * hour, 3, "NextSong", "a"),
+        ("7", t0 + 5 * hour + 10, 3, "Home", "a"),
+        ("7", t0 + 6 * hour - 1, None, "NextSong", "a"),
+        ("7", t0 + 6 * hour, 4, "NextSong", "a"),
+        (" 8 ", t0 + 3 * hour, 9, "NextSong", "a"),
+        ("8", t0 + 3 * hour + gap + 1, 9, "NextSong", "a"),
+        ("8", None, 9, "NextSong", "a"),
+        ("", t0, 5, "NextSong", "a"),
+        (None, t0, 5, "NextSong", "a"),
+    ]
+    cols = [f.name for f in LOG_EVENT.fields]
+    rows = []
+    for u, ts, sid, page, src in spec:
+        r = dict.fromkeys(cols)
+        r.update(userId=u, ts=ts, sessionId=sid, page=page, level="free")
+        rows.append((r, src))
+    df = spark.createDataFrame([tuple(r[c] for c in cols) + (src,) for r, src in rows], LOG_EVENT.add("src_file", "string"))
+    root = str(tmp_path)
+    df.write.parquet(os.path.join(root, "log_events.parquet"))
+
+    got = {
+        (r.user_id, r.session_seq): (
+            int(r.started_at.timestamp() * 1000), int(r.ended_at.timestamp() * 1000), r.plays, r.logged_sessions,
+        )
+        for r in reports.gap_sessions(spark, root).collect()
+    }
+    want = _sessions_by_hand([r for r, src in rows if src == "a"], gap)
+    assert got == want
+    assert sorted(k[1] for k in want if k[0] == 7) == [1, 2, 3, 4]

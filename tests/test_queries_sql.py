@@ -18,6 +18,7 @@ CASES = [
     (reports, n) for n in [
         "play_trends_month", "play_trends_hour_weekday", "plays_by_level", "plays_by_location",
         "user_monthly_listening", "user_sessions_summary", "daily_active_users", "level_transitions",
+        "gap_sessions",
         "session_plays_percentiles", "songplay_match_rate", "late_arrivals", "unmatched_songs",
         "top_artists", "top_songs_per_artist", "song_plays_listeners", "artist_weekly_trend",
     ]

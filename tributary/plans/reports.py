@@ -267,6 +267,60 @@ def level_transitions(spark: SparkSession, root: str) -> DataFrame:
     ).distinct()
 
 
+# Inactivity gap that ends a listening session, in milliseconds (30 minutes).
+SESSION_GAP_MS = 30 * 60 * 1000
+
+GAP_SESSIONS_SQL = "WITH " + PLAYS_CTE + """,
+l AS (
+  SELECT user_id, ts, sessionId, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev
+  FROM plays WHERE user_id IS NOT NULL AND ts IS NOT NULL
+), s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > 1800000 THEN 1 ELSE 0 END) OVER (
+    PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_seq
+  FROM l
+)
+SELECT user_id, session_seq, make_timestamp(min(ts) * 1000) AS started_at,
+       make_timestamp(max(ts) * 1000) AS ended_at, count(*) AS plays,
+       count(DISTINCT sessionId) AS logged_sessions
+FROM s GROUP BY user_id, session_seq"""
+
+
+def gap_sessions(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Split each listener's plays into sessions at gaps longer than ``gap_ms``.
+
+    One row per derived session: user, 1-based number in time order, first and
+    last play time, plays, and how many logged session ids it spans (1 where the
+    log's own sessions agree with the inactivity rule). Plays without a user or
+    a time are left out.
+
+    Skew-safe without ordering a user's plays: time is cut into slots as wide
+    as the gap, so two plays of one slot are never a gap apart and a session
+    can only start at a user's first play of a slot. Plays are first reduced
+    to one row per (user, slot, logged session); the starts and the running
+    session number come from a per-(user, slot) summary whose size is bounded
+    by the time span covered, not by how many plays a user has.
+    """
+    log = _log(spark, root)
+    r = plays(log).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
+        "user_id", "ts", "sessionId", (F.col("ts") - F.pmod("ts", F.lit(gap_ms))).alias("_slot"),
+    )
+    cells = r.groupBy("user_id", "_slot", "sessionId").agg(
+        F.min("ts").alias("_min"), F.max("ts").alias("_max"), F.count(F.lit(1)).alias("_plays"),
+    )
+    slots = cells.groupBy("user_id", "_slot").agg(F.min("_min").alias("_min"), F.max("_max").alias("_max"))
+    w = Window.partitionBy("user_id").orderBy("_slot")
+    prev_max = F.lag("_max").over(w)
+    slots = slots.withColumn(
+        "_opens", (prev_max.isNull() | (F.col("_min") - prev_max > gap_ms)).cast("long")
+    ).select("user_id", "_slot", F.sum("_opens").over(w).alias("session_seq"))
+    return cells.join(slots, ["user_id", "_slot"]).groupBy("user_id", "session_seq").agg(
+        ts_millis(F.min("_min")).alias("started_at"),
+        ts_millis(F.max("_max")).alias("ended_at"),
+        F.sum("_plays").alias("plays"),
+        F.count_distinct("sessionId").alias("logged_sessions"),
+    )
+
+
 SESSION_PLAYS_PERCENTILES_SQL = "WITH " + PLAYS_CTE + """,
 s AS (SELECT sessionId, count(*) AS n, min(start_time) AS t FROM plays GROUP BY sessionId)
 SELECT CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, count(*) AS sessions,
