@@ -102,6 +102,34 @@ def test_serving_lookups_follow_tables(spark, root):
     assert serving.session_item_lookup(spark, root).count() == 1
 
 
+def _planned_files(df):
+    """Files the physical scan of ``df`` will open (after bucket and partition pruning)."""
+    df.collect()
+    node = df._jdf.queryExecution().executedPlan()
+    while "Scan" not in node.nodeName():
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        elif "QueryStage" in node.nodeName():
+            node = node.plan()
+        else:
+            node = node.children().apply(0)
+    return sum(len(p.files()) for p in node.inputRDDs().head().partitions())
+
+
+def test_serving_point_lookups_read_one_bucket(spark, root):
+    t = serving.session_item_table(spark, root)
+    key = t.orderBy("session_id", "item_in_session").first()
+    hit = serving.session_item_lookup(spark, root, key.session_id, key.item_in_session)
+    assert hit.count() == 1
+    assert _planned_files(hit) == 1
+
+    u = serving.user_session_table(spark, root).orderBy("user_id", "session_id").first()
+    assert _planned_files(serving.user_session_lookup(spark, root, u.user_id, u.session_id)) == 1
+
+    title = serving.song_listeners_table(spark, root).orderBy("song_title").first().song_title
+    assert _planned_files(serving.song_listeners_lookup(spark, root, title)) == 1
+
+
 def _sessions_by_hand(rows, gap_ms):
     """Brute force: walk each user's plays in time order and cut at long gaps."""
     out = {}

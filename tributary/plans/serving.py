@@ -3,8 +3,9 @@
 Each table answers one lookup and is keyed like a wide-column store table:
 the rows of one key are last-write-wins (the line written last, by file name
 then line number, replaces earlier ones), and the table is stored bucketed on
-its partition key and sorted on its clustering key, so a lookup by partition
-key reads one bucket file and returns rows already in clustering order.
+one column of its partition key and sorted on its clustering key, so a lookup
+by partition key reads one bucket (Spark prunes buckets only on a single
+bucket column) and returns rows already in clustering order.
 """
 
 from __future__ import annotations
@@ -121,10 +122,15 @@ def session_item_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_session_table(spark: SparkSession, root: str) -> DataFrame:
-    """Serving table keyed ((user_id, session_id), item_in_session)."""
+    """Serving table keyed ((user_id, session_id), item_in_session).
+
+    Bucketed on session_id alone: a lookup by (user, session) then reads one
+    bucket, and a listener with very many sessions still spreads over all
+    buckets instead of filling one.
+    """
     t = user_session_rows(_lines(spark, root))
     return store_bucketed(
-        spark, t, "user_session", ["user_id", "session_id"], ["user_id", "session_id", "item_in_session"]
+        spark, t, "user_session", ["session_id"], ["user_id", "session_id", "item_in_session"]
     )
 
 
