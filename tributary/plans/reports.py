@@ -18,7 +18,7 @@ from tributary.functions.common import ts_millis, user_id
 from tributary.operators.dedupe import distinct_except
 from tributary.operators.match import catalogue_index, match_plays
 from tributary.plans.log import plays
-from tributary.session import use_utc
+from tributary.session import shared_root, use_utc
 from tributary.sources.tables import read_table
 
 # Common table expressions of the DuckDB statements below.
@@ -304,9 +304,12 @@ def gap_sessions(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -
     r = plays(log).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         "user_id", "ts", "sessionId", (F.col("ts") - F.pmod("ts", F.lit(gap_ms))).alias("_slot"),
     )
+    # The narrow cell table feeds both the slot summary and the final join;
+    # checkpointing it keeps the whole-row dedupe of the log to one pass.
+    shared_root(spark)
     cells = r.groupBy("user_id", "_slot", "sessionId").agg(
         F.min("ts").alias("_min"), F.max("ts").alias("_max"), F.count(F.lit(1)).alias("_plays"),
-    )
+    ).checkpoint(eager=True)
     slots = cells.groupBy("user_id", "_slot").agg(F.min("_min").alias("_min"), F.max("_max").alias("_max"))
     w = Window.partitionBy("user_id").orderBy("_slot")
     prev_max = F.lag("_max").over(w)
