@@ -94,6 +94,23 @@ def test_near_duplicates_of_odd_and_equal_texts(spark):
     assert simhash.near_duplicates(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [
+        (1, words(99, 1), "a", 1), (2, words(99, 1), "b", 2), (2, words(99, 2), "c", 3), (2, words(99, 2), "c", 3),
+        (None, words(99, 1), "d", 4), (None, words(99, 3), "e", 5), (None, words(99, 4), "f", 6),
+    ]
+    got = simhash.one_of_each_group(spark.createDataFrame(rows, DOCS))
+    assert got.columns == ["doc_id", "text", "score", "extra"]
+    assert sorted(r.extra for r in got.collect()) == [1, 3, 5, 6]
+
+
+def test_filters_keep_rows_and_columns(spark):
+    rows = [(1, words(20, 1), "a", 1), (1, words(20, 2), "b", 2), (None, words(20, 1), "c", 3), (None, words(20, 3), "d", 4), (2, None, "e", 5)]
+    docs, items = spark.createDataFrame(rows, DOCS), spark.createDataFrame([(9, words(12, 1))], "item_id long, text string")
+    assert sorted(map(tuple, decontaminate.without_contaminated(docs, items).collect()), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
+    assert sorted(map(tuple, quality.good_documents(docs, None).collect()), key=str) == sorted(rows, key=str)
+
+
 def test_components_of_a_chain_a_star_and_loops(spark):
     chain = [(k, k + 1) for k in range(60)]
     star = [(100, k) for k in range(101, 160)]

@@ -89,6 +89,13 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     )
 
 
+def without_contaminated(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, any others) that hold no window of ``items``."""
+    found = hits(docs, items, size).select(F.col("doc_id").alias("hit_id"), "text_hash").distinct()
+    same = docs["doc_id"].eqNullSafe(found["hit_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+    return docs.join(found, same, "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold passages of the benchmark, and how much of them."""
     return contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

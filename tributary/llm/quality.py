@@ -99,25 +99,31 @@ def fit(docs: DataFrame, labels: DataFrame, positives: int = POSITIVES, unlabell
     return train(*(np.array(sorted(map(tuple, s))) for s in sides), prior=min(float(audit), 0.99))
 
 
-def score(docs: DataFrame, model: dict | None) -> DataFrame:
-    """``docs`` with a column ``score`` (0 to 1, higher is better) made from the text alone.
+def score(docs: DataFrame, model: dict | None, column: str = "score") -> DataFrame:
+    """``docs`` with a ``column`` (0 to 1, higher is better) made from the text alone.
 
     Null counts as the empty text. Without a model every score is 0.5. A column
-    named score is replaced; all others are kept.
+    of the same name is replaced; all others are kept.
     """
-    docs = docs.drop("score")
-    schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
+    docs = docs.drop(column)
+    schema = StructType([*docs.schema.fields, StructField(column, DoubleType())])
 
     def add(batches):
         for batch in batches:
             found = [0.5] * len(batch)
             if model and len(batch):
                 found = apply(model, np.array([features(t.as_py()) for t in batch["text"]]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=[*batch.schema.names, column])
 
     return docs.mapInArrow(add, schema)
 
 
+def good_documents(docs: DataFrame, model: dict | None, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``, with their own columns."""
+    column = "_".join(["score", *docs.columns])  # longer than any of them, so it is free
+    return score(docs, model, column).where(F.col(column) >= least).drop(column)
+
+
 def in_fold(held_out: int, folds: int):
     """Whether a document belongs to the fold kept from learning."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == held_out, F.lit(False))

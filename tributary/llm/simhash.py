@@ -47,17 +47,18 @@ def fingerprint(text: str | None, words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """(doc_id, fp): the fingerprint of each document, as a signed 64-bit integer."""
+    """(doc_id, text_hash, fp): the fingerprint of each document, as a signed 64-bit integer."""
 
     def make(batches):
         for batch in batches:
             found = [fingerprint(t.as_py(), words) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(np.array(found, dtype="<u8").view("<i8"))],
-                names=["doc_id", "fp"],
+                [batch["doc_id"].cast(pa.int64()), batch["text_hash"], pa.array(np.array(found, dtype="<u8").view("<i8"))],
+                names=["doc_id", "text_hash", "fp"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(make, "doc_id long, fp long")
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return keyed.mapInArrow(make, "doc_id long, text_hash long, fp long")
 
 
 def correlated_parts(fps: DataFrame, parts: int) -> list[list[int]]:
@@ -161,23 +162,39 @@ def close_fingerprints(fps: DataFrame, max_bits: int = 2, parts: int = 2) -> Dat
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """(doc_id, fp, component_id) per row of ``docs`` (doc_id, text).
+    """(doc_id, fp, component_id, component_text) per row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id reachable by links of at most
-    ``max_bits`` differing bits. Null and blank texts have fingerprint 0 and link
-    like any other; a null doc_id is never a component's id unless all are null;
-    repeated rows stay. Copies share one fingerprint, so links are made between
-    distinct fingerprints only.
+    ``max_bits`` differing bits, ``component_text`` the hash of that document's
+    text. Null and blank texts have fingerprint 0 and link like any other; a null
+    doc_id is never a component's id unless all are null; repeated rows stay.
+    Copies share one fingerprint, so links are made between distinct fingerprints only.
     """
     shared_root(docs.sparkSession)
     made = fingerprints(docs, words).checkpoint()
-    firsts = made.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+    firsts = made.groupBy("fp").agg(first.alias("first")).checkpoint()
     groups = connected_components(close_fingerprints(firsts.select("fp"), max_bits))
     known = firsts.join(groups.withColumnRenamed("id", "fp"), "fp", "left").withColumn(
         "group", F.coalesce("component", "fp")
     )
-    least = known.groupBy("group").agg(F.min("first").alias("component_id"))
-    return made.join(known.join(least, "group").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    least = known.groupBy("group").agg(F.min("first").alias("least"))
+    found = known.join(least, "group").select(
+        "fp", F.col("least.doc_id").alias("component_id"), F.col("least.text_hash").alias("component_text")
+    )
+    return made.join(found, "fp").select("doc_id", "fp", "component_id", "component_text")
+
+
+def one_of_each_group(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, any others) whose doc_id is the smallest of their near-duplicate group.
+
+    Documents without a doc_id stay only where their whole group has none. Rows
+    equal in doc_id and text are copies: one of them stays.
+    """
+    kept = near_duplicates(docs, words, max_bits).select("component_id", "component_text").distinct()
+    held = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    same = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("component_text"))
+    return held.join(kept, same, "left_semi").dropDuplicates(["id", "text_hash"]).select("doc.*")
 
 
 def document_fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
