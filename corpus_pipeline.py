@@ -19,8 +19,7 @@ from tributary.sources.tables import read_table
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality model finds unlikely to be good."""
-    model = quality.fit(docs, read_table(spark, root, "labels"))
-    return quality.score(docs, model).where("score >= 0.5").select(docs.columns)
+    return quality.good_documents(docs, quality.fit(docs, read_table(spark, root, "labels")))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,14 +32,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document of smallest doc_id in every near-duplicate group."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
+    return simhash.one_of_each_group(docs, words=3, max_bits=2)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontaminate.hits(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    return decontaminate.without_contaminated(docs, read_table(spark, root, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
