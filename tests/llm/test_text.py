@@ -152,6 +152,31 @@ def test_lines_keep_their_first_occurrence(spark):
     assert line_dedup.without_repeated_lines(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_line_fingerprints_count_every_word():
+    r = random.Random(6)
+    lines = [[words(1, r.random()).encode() for _ in range(n)] for n in (1, 2, 254, 255, 256, 700, 3)]
+    got = line_dedup.line_fingerprints(lines)
+    assert (got == np.concatenate([line_dedup.line_fingerprints([w]) for w in lines])).all()
+    for line, found in zip(lines, got.view(np.uint64)):
+        each = [line_dedup.line_fingerprints([[w]]).view(np.uint64)[0] for w in line]
+        for k, whole in enumerate(found):
+            ones = [sum(int(e[k]) >> b & 1 for e in each) for b in range(64)]
+            assert int(whole) == sum(1 << b for b in range(64) if 2 * ones[b] > len(line))
+
+
+def test_variants_of_one_line_form_one_group(spark):
+    r, base = random.Random(7), words(80, 3).split()
+    texts = []
+    for k in range(60):  # up to three words changed, so most share a block with many others
+        line = base.copy()
+        for at in r.sample(range(80), k % 4):
+            line[at] = words(1, 100 + k * 80 + at)
+        texts.append(" ".join(line))
+    got = line_dedup.without_repeated_lines(docs_of(spark, [*texts, words(80, 4)])).orderBy("doc_id").collect()
+    kept = [g.doc_id for g in got if g.text]
+    assert kept[0] == 0 and kept[-1] == 60 and len(kept) < 20
+
+
 def test_quality_and_language_on_held_out_rows(spark, root):
     labels = spark.read.parquet(f"{root}/labels.parquet")
     scored = quality.document_quality(spark, root).join(labels, "doc_id").where("held_out")
