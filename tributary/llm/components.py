@@ -41,8 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     out = passes[0]
     for later in passes[1:]:
         out = out.join(later.toDF("to", "next"), "to", "left").select("id", F.coalesce("next", "to").alias("to"))
+    out = out.checkpoint()
     least = out.groupBy("to").agg(F.min("id").alias("component"))
-    return out.join(least, "to").select("id", "component")
+    return out.join(least, "to").select("id", "component").checkpoint()
 
 
 def _redrawn(links: DataFrame) -> DataFrame:
