@@ -3,7 +3,8 @@
 In each pass every vertex joins its neighbour (or itself) of smallest random
 rank, and links are redrawn between the joined vertices. The number of vertices
 shrinks by a constant factor on average whatever the shape of the graph, so long
-chains need few passes, and no component is ever gathered in one task.
+chains need few passes, and no component is ever gathered in one task. Joins are
+merge joins: small tables broadcast pass after pass would pile up on the driver.
 """
 
 from __future__ import annotations
@@ -33,17 +34,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         ).checkpoint()
         passes.append(joined)
         links = _redrawn(
-            links.join(joined.toDF("a", "to_a"), "a").join(joined.toDF("b", "to_b"), "b")
+            links.join(joined.toDF("a", "to_a").hint("merge"), "a").join(joined.toDF("b", "to_b").hint("merge"), "b")
             .select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
         ).checkpoint()
     if not passes:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     out = passes[0]
     for later in passes[1:]:
-        out = out.join(later.toDF("to", "next"), "to", "left").select("id", F.coalesce("next", "to").alias("to"))
+        out = out.join(later.toDF("to", "next").hint("merge"), "to", "left").select("id", F.coalesce("next", "to").alias("to"))
     out = out.checkpoint()
     least = out.groupBy("to").agg(F.min("id").alias("component"))
-    return out.join(least, "to").select("id", "component").checkpoint()
+    return out.join(least.hint("merge"), "to").select("id", "component").checkpoint()
 
 
 def _redrawn(links: DataFrame) -> DataFrame:
