@@ -3,8 +3,7 @@
 In each pass every vertex joins its neighbour (or itself) of smallest random
 rank, and links are redrawn between the joined vertices. The number of vertices
 shrinks by a constant factor on average whatever the shape of the graph, so long
-chains need few passes, and no component is ever gathered in one task. Joins are
-merge joins: small tables broadcast pass after pass would pile up on the driver.
+chains need few passes, and no component is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -12,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.session import shared_root
+from tributary.session import work_path
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read again.
+
+    Unlike a checkpoint this forgets the planner's size estimate, which is a product
+    over all joins so far: after a dozen passes that number alone fills the driver.
+    """
+    path = work_path(rows.sparkSession, "components")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,30 +31,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest id reachable. Repeated, reversed and self links
     and links with a null end change nothing; no links give an empty table.
     """
-    shared_root(links.sparkSession)
-    links = _redrawn(links.select("a", "b")).checkpoint()
+    links = stored(_redrawn(links.select("a", "b")))
     passes: list[DataFrame] = []
     while not links.isEmpty():
         def ranked(c, seed=len(passes)):
             return F.struct(F.xxhash64(c, F.lit(seed)).alias("r"), F.col(c).alias("v"))
 
         ends = links.unionAll(links.select("b", "a"))
-        joined = ends.groupBy("a").agg(F.min(ranked("b")).alias("near")).select(
+        joined = stored(ends.groupBy("a").agg(F.min(ranked("b")).alias("near")).select(
             F.col("a").alias("id"), F.least("near", ranked("a"))["v"].alias("to")
-        ).checkpoint()
+        ))
         passes.append(joined)
-        links = _redrawn(
-            links.join(joined.toDF("a", "to_a").hint("merge"), "a").join(joined.toDF("b", "to_b").hint("merge"), "b")
+        links = stored(_redrawn(
+            links.join(joined.toDF("a", "to_a"), "a").join(joined.toDF("b", "to_b"), "b")
             .select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
-        ).checkpoint()
+        ))
     if not passes:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     out = passes[0]
     for later in passes[1:]:
-        out = out.join(later.toDF("to", "next").hint("merge"), "to", "left").select("id", F.coalesce("next", "to").alias("to"))
-    out = out.checkpoint()
+        out = out.join(later.toDF("to", "next"), "to", "left").select("id", F.coalesce("next", "to").alias("to"))
+    out = stored(out)
     least = out.groupBy("to").agg(F.min("id").alias("component"))
-    return out.join(least.hint("merge"), "to").select("id", "component").checkpoint()
+    return stored(out.join(least, "to").select("id", "component"))
 
 
 def _redrawn(links: DataFrame) -> DataFrame:
