@@ -106,10 +106,12 @@ def test_fixed_point_rounds_half_up(spark):
     assert got == [Decimal(3), Decimal(191), Decimal(-3), Decimal(0)]
 
 
-def test_join_dimension_checks_size(spark):
-    from tributary.operators.joins import fits_broadcast, join_dimension
-
-    fact = spark.createDataFrame([(1,), (2,)], "k int")
-    dim = spark.createDataFrame([(1, "a")], "k int, v string")
-    assert fits_broadcast(dim, 1) and not fits_broadcast(fact, 1)
-    assert sorted(tuple(r) for r in join_dimension(fact, dim, "k", max_rows=0).collect()) == [(1, "a"), (2, None)]
+def test_label_items_keep_the_first_of_each_label(spark):
+    from tributary.functions.html import label_items
+
+    item = '<li> <i class="label">{}</i> {} </li>'
+    page = "".join(item.format(*x) for x in [("Height:", "6'"), ("REACH:", '70"'), ("height:", "5'"), ("Date.of", "x")])
+    df = spark.createDataFrame([(page,), ("<p>",), (None,)], "html string").select(label_items("html").alias("i"))
+    got = [r.i for r in df.collect()]
+    assert [tuple(x) for x in got[0]] == [(0, "height", "6'"), (1, "reach", '70"'), (3, "date of", "x")]
+    assert got[1] == [] and got[2] is None

@@ -196,3 +196,31 @@ def test_gap_sessions_match_brute_force(spark, tmp_path):
     want = _sessions_by_hand([r for r, src in rows if src == "a"], gap)
     assert got == want
     assert sorted(k[1] for k in want if k[0] == 7) == [1, 2, 3, 4]
+
+
+def test_lookups_hold_to_each_given_key(spark, root):
+    t = serving.user_session_table(spark, root).toPandas()
+    user = int(t.user_id.max())
+    mine = t[t.user_id == user]
+    sizes = mine.groupby("session_id").size()
+    longest = int(sizes[sizes == sizes.max()].index.min())
+    got = [r.song_title for r in serving.user_session_lookup(spark, root, user_id=user).collect()]
+    assert got == list(mine[mine.session_id == longest].sort_values("item_in_session").song_title)
+    items = serving.session_item_table(spark, root).toPandas()
+    first = items[items.item_in_session == 3].sort_values("session_id").iloc[0]
+    found = serving.session_item_lookup(spark, root, item_in_session=3).collect()
+    assert [r.song_title for r in found] == [first.song_title]
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    from tributary.operators.sinks import write_parquet
+
+    rows = spark.range(200_000).selectExpr("id", "uuid() as pad", "2024 as year")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        write_parquet(rows, f"{tmp_path}/t", ["year"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    assert len(list((tmp_path / "t" / "year=2024").glob("*.parquet"))) > 1
+    assert spark.read.parquet(f"{tmp_path}/t").selectExpr("count(distinct id)").first()[0] == 200_000

@@ -27,11 +27,12 @@ def write_parquet(
     """Write Parquet, optionally partitioned by columns.
 
     Rows are first clustered by the partition columns, so each output folder
-    gets files from few tasks instead of one file per task and folder.
+    gets files from few tasks instead of one file per task and folder. A folder
+    above the advisory partition size is shared out among several tasks.
     """
     w = df
     if partition_by:
-        w = df.repartition(*partition_by)
+        w = df.hint("rebalance", *map(F.col, partition_by))
     writer = w.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

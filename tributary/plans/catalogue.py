@@ -52,7 +52,7 @@ SONG_VERSION_CONFLICTS_SQL = """
 WITH p AS (SELECT DISTINCT * EXCLUDE (src_file) FROM log_events WHERE page = 'NextSong'),
 v AS (SELECT DISTINCT song_id, title, artist_name, year, duration FROM song_meta WHERE song_id IS NOT NULL),
 c AS (SELECT song_id, count(*) AS variants FROM v GROUP BY song_id HAVING count(*) > 1)
-SELECT v.song_id, c.variants, v.title, v.year, v.duration,
+SELECT v.song_id, c.variants, v.title, v.artist_name, v.year, v.duration,
        (SELECT count(*) FROM p WHERE p.song = v.title AND p.artist = v.artist_name AND p.length = v.duration) AS plays
 FROM v JOIN c USING (song_id)"""
 
@@ -80,6 +80,6 @@ def song_version_conflicts(spark: SparkSession, root: str) -> DataFrame:
         "left",
     )
     return c.select(
-        "song_id", "variants", "title", "year", "duration",
+        "song_id", "variants", "title", "artist_name", "year", "duration",
         F.coalesce("plays", F.lit(0)).cast("bigint").alias("plays"),
     )

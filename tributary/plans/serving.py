@@ -145,35 +145,40 @@ def song_listeners_table(spark: SparkSession, root: str) -> DataFrame:
 def session_item_lookup(
     spark: SparkSession, root: str, session_id: int | None = None, item_in_session: int | None = None
 ) -> DataFrame:
-    """Artist, title and length at one (session, item); default: the smallest key."""
+    """Artist, title and length at one (session, item).
+
+    Keys that are given hold; the rest default to the smallest key among what they leave.
+    """
     t = session_item_table(spark, root)
-    if session_id is None:
-        first = t.orderBy("session_id", "item_in_session").limit(1).select(
-            F.col("session_id").alias("_s"), F.col("item_in_session").alias("_i")
-        )
-        hit = t.join(first, (t["session_id"] == first["_s"]) & (t["item_in_session"] == first["_i"]), "left_semi")
-    else:
-        if item_in_session is None:
-            item_in_session = t.where(F.col("session_id") == session_id).agg(F.min("item_in_session")).first()[0]
-        hit = t.where((F.col("session_id") == session_id) & (F.col("item_in_session") == item_in_session))
-    return hit.select("artist_name", "song_title", "duration")
+    if session_id is not None:
+        t = t.where(F.col("session_id") == session_id)
+    if item_in_session is not None:
+        t = t.where(F.col("item_in_session") == item_in_session)
+    if session_id is None or item_in_session is None:
+        t = t.orderBy("session_id", "item_in_session").limit(1)
+    return t.select("artist_name", "song_title", "duration")
 
 
 def user_session_lookup(
     spark: SparkSession, root: str, user_id: int | None = None, session_id: int | None = None
 ) -> DataFrame:
-    """A user's session in item order with the user's name; default: the longest one."""
+    """A user's session in item order with the user's name.
+
+    Keys that are given hold; the rest default to the longest session among what they leave.
+    """
     t = user_session_table(spark, root)
+    if user_id is not None:
+        t = t.where(F.col("user_id") == user_id)
+    if session_id is not None:
+        t = t.where(F.col("session_id") == session_id)
     if user_id is None or session_id is None:
         pick = (
             t.groupBy("user_id", "session_id").agg(F.count(F.lit(1)).alias("_n"))
             .orderBy(F.desc("_n"), "user_id", "session_id").limit(1)
             .select(F.col("user_id").alias("_u"), F.col("session_id").alias("_s"))
         )
-        hit = t.join(pick, (t["user_id"] == pick["_u"]) & (t["session_id"] == pick["_s"]), "left_semi")
-    else:
-        hit = t.where((F.col("user_id") == user_id) & (F.col("session_id") == session_id))
-    return hit.select("item_in_session", "artist_name", "song_title", "first_name", "last_name").orderBy(
+        t = t.join(pick, (t["user_id"] == pick["_u"]) & (t["session_id"] == pick["_s"]), "left_semi")
+    return t.select("item_in_session", "artist_name", "song_title", "first_name", "last_name").orderBy(
         "item_in_session"
     )
 
