@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "log_events", "song_meta", "event_csv_lines", "fighter_profiles",
-    "fight_rounds", "stat_pages",
+    "fight_rounds", "stat_pages", "song_files",
 ]
 
 

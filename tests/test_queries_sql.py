@@ -21,6 +21,7 @@ CASES = [
         "gap_sessions",
         "session_plays_percentiles", "songplay_match_rate", "late_arrivals", "unmatched_songs",
         "top_artists", "top_songs_per_artist", "song_plays_listeners", "artist_weekly_trend",
+        "listener_retention", "songs_played_together",
     ]
 ] + [
     (warehouse, n) for n in [
@@ -30,20 +31,20 @@ CASES = [
 ] + [
     (loads, n) for n in [
         "upsert_batch_users", "log_incremental_restart", "dense_play_ids",
-        "songplays_bucketed_join", "time_range_scan",
+        "songplays_bucketed_join", "time_range_scan", "file_order_star_load",
     ]
 ] + [
     (fights, n) for n in [
         "fight_locations_dimension", "fight_time_dimension", "stance_matchup_results",
         "weight_class_summary", "referee_workload", "fighter_age_at_fight", "weight_class_physique",
-        "fighter_career_stats", "fight_methods_by_year", "fights_by_country", "dq_foreign_key_orphans",
+        "fighter_career_stats", "fighter_rate_stats", "fight_methods_by_year", "fights_by_country", "dq_foreign_key_orphans",
     ]
 ] + [
     (catalogue, n) for n in ["artist_attribute_conflicts", "song_version_conflicts"]
 ] + [
     (pages, n) for n in [
         "page_links", "page_fields", "page_label_values", "fighter_pages_extract",
-        "event_pages_extract", "latest_page_versions",
+        "event_pages_extract", "event_fights_extract", "latest_page_versions",
     ]
 ]
 

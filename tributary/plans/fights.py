@@ -507,3 +507,75 @@ def fighters_dimension_table(spark: SparkSession, root: str) -> DataFrame:
 def fight_facts_table(spark: SparkSession, root: str) -> DataFrame:
     """Fights fact straight from the stored fight-record table."""
     return fights_fact(_rounds(spark, root))
+
+
+def fighter_rate_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Career rates per fighter: strikes per minute, takedowns per 15 minutes, and defence.
+
+    Records are summed per bout and fighter first; an opponent's figures are the
+    bout's sums less the fighter's own, so bouts are not joined with themselves.
+    """
+    clock = F.split(F.regexp_extract("time_format", r"\(([\d-]+)\)", 1), "-")
+    strikes, takedowns = F.col("head").isNotNull(), F.col("head").isNull()
+    sums = {
+        "hit": F.when(strikes, M.landed("sig_str")), "tried": F.when(strikes, M.attempted("sig_str")),
+        "down": F.when(takedowns, M.landed("td")), "shot": F.when(takedowns, M.attempted("td")),
+    }
+    sides = _rounds(spark, root).where("profile_url is not null").groupBy("fight_url", "profile_url").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(k) for k, c in sums.items()),
+        F.max("round").alias("last"), F.max(M.clock_seconds("time")).alias("seconds"), F.max(clock).alias("clock"),
+    )
+    bout = Window.partitionBy("fight_url")
+    sides = sides.select(
+        "profile_url", *sums, *((F.sum(k).over(bout) - F.col(k)).alias(f"their_{k}") for k in sums),
+        F.count("*").over(bout).alias("fighters"), F.max("last").over(bout).alias("last"), "seconds", "clock",
+    ).where("fight_url is not null and fighters = 2")
+    earlier = F.expr("aggregate(slice(clock, 1, greatest(last - 1, 0)), 0, (a, x) -> a + try_cast(x as int))")
+    g = sides.groupBy(M.last_segment("profile_url").alias("fighter_id")).agg(
+        F.count("*").alias("bouts"), F.sum(F.col("seconds") / 60 + earlier).alias("minutes"),
+        *(F.sum(c).alias(c) for k in sums for c in (k, f"their_{k}")),
+    )
+    minutes = F.nullif("minutes", F.lit(0.0))
+    return g.select(
+        "fighter_id", "bouts", "minutes",
+        (F.col("hit") / minutes).alias("landed_per_min"), (F.col("their_hit") / minutes).alias("absorbed_per_min"),
+        (1 - F.col("their_hit") / F.nullif("their_tried", F.lit(0))).alias("strike_defence"),
+        (15 * F.col("down") / minutes).alias("takedowns_per_15"),
+        (1 - F.col("their_down") / F.nullif("their_shot", F.lit(0))).alias("takedown_defence"),
+    )
+
+
+FIGHTER_RATE_STATS_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM fight_rounds
+), b AS (
+  SELECT fight_url, max(round) AS last, max(time) AS time,
+         string_split(regexp_extract(max(time_format), '\\(([0-9-]+)\\)', 1), '-') AS clock
+  FROM r GROUP BY 1 HAVING count(DISTINCT profile_url) = 2
+), m AS (
+  SELECT fight_url, CAST(string_split(time, ':')[1] AS INTEGER) + CAST(string_split(time, ':')[2] AS INTEGER) / 60
+         + coalesce(list_sum(list_transform(clock[1:last - 1], lambda x: CAST(x AS INTEGER))), 0) AS minutes
+  FROM b
+), s AS (
+  SELECT fight_url, profile_url, head IS NOT NULL AS strikes,
+         TRY_CAST(string_split(CASE WHEN head IS NULL THEN td ELSE sig_str END, ' of ')[1] AS INTEGER) AS landed,
+         TRY_CAST(string_split(CASE WHEN head IS NULL THEN td ELSE sig_str END, ' of ')[2] AS INTEGER) AS tried
+  FROM r JOIN m USING (fight_url)
+), f AS (
+  SELECT DISTINCT fight_url, profile_url FROM s WHERE profile_url IS NOT NULL
+), t AS (
+  SELECT f.profile_url,
+    coalesce(sum(landed) FILTER (WHERE strikes AND s.profile_url = f.profile_url), 0) AS hit,
+    coalesce(sum(landed) FILTER (WHERE strikes AND s.profile_url <> f.profile_url), 0) AS taken,
+    coalesce(sum(tried) FILTER (WHERE strikes AND s.profile_url <> f.profile_url), 0) AS faced,
+    coalesce(sum(landed) FILTER (WHERE NOT strikes AND s.profile_url = f.profile_url), 0) AS down,
+    coalesce(sum(landed) FILTER (WHERE NOT strikes AND s.profile_url <> f.profile_url), 0) AS fell,
+    coalesce(sum(tried) FILTER (WHERE NOT strikes AND s.profile_url <> f.profile_url), 0) AS shot
+  FROM f JOIN s USING (fight_url) GROUP BY 1
+), c AS (
+  SELECT profile_url, count(*) AS bouts, sum(minutes) AS minutes FROM f JOIN m USING (fight_url) GROUP BY 1
+)
+SELECT regexp_extract(profile_url, '([^/]*)$', 1) AS fighter_id, bouts, minutes,
+       hit / minutes AS landed_per_min, taken / minutes AS absorbed_per_min, 1 - taken / nullif(faced, 0) AS strike_defence,
+       15 * down / minutes AS takedowns_per_15, 1 - fell / nullif(shot, 0) AS takedown_defence
+FROM t JOIN c USING (profile_url)"""

@@ -149,6 +149,66 @@ def upsert_batch_songplays(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+
+FILE_ORDER_STAR_LOAD_SQL = """
+WITH s AS (
+  SELECT song_id, title, artist_id, duration FROM song_files WHERE song_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY src_file) = 1
+), a AS (
+  SELECT artist_id, artist_name FROM song_files WHERE artist_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY src_file) = 1
+), idx AS (
+  SELECT title, artist_name, duration, min({'s': song_id, 'a': artist_id}) AS best FROM s JOIN a USING (artist_id) GROUP BY ALL
+)
+SELECT make_timestamp(ts * 1000) AS start_time, TRY_CAST(trim(userId) AS INTEGER) AS user_id, level,
+       best.s AS song_id, best.a AS artist_id, sessionId AS session_id, location, userAgent AS user_agent
+FROM log_events LEFT JOIN idx ON song = title AND artist = artist_name AND length = duration
+WHERE page = 'NextSong'"""
+
+
+def loaded_catalogue(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Loaded songs joined to loaded artists, with the columns that plays are matched on."""
+    return songs.join(artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id")
+
+
+def load_song_files(spark: SparkSession, files: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """Songs and artists written from ``files``; the first file of a key, in name order, sets its row.
+
+    Tables that an earlier load left below ``base`` keep their rows: only new keys are added.
+    """
+    artist = files.select(
+        "src_file", "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
+        F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"),
+    )
+    out = []
+    for name, key, rows, columns in (("songs", "song_id", files, SONG_COLUMNS), ("artists", "artist_id", artist, ARTIST_COLUMNS)):
+        path = f"{base}/{name}"
+        first = first_per_key(rows.where(F.col(key).isNotNull()), [key], columns, F.col("src_file"))
+        if path_exists(spark, path):
+            first = first.join(spark.read.parquet(path).select(key), key, "left_anti")
+        out.append(read_back(spark, write_parquet(first, path, mode="append")))
+    return out[0], out[1]
+
+
+def file_order_star_load(spark: SparkSession, root: str) -> DataFrame:
+    """The whole upserting load: song files in name order, then the log against the loaded tables.
+
+    A title, length or name that only a key's later files carry matches nothing.
+    Users and times are written beside the fact.
+    """
+    log, _ = _inputs(spark, root)
+    base = work_path(spark, "file-order")
+    songs, artists = load_song_files(spark, read_table(spark, root, "song_files"), base)
+    write_parquet(upsert_users(None, user_batch(log)), f"{base}/users")
+    found = match_plays(plays(log, dedupe=False), catalogue_index(loaded_catalogue(songs, artists)))
+    fact = read_back(spark, write_parquet(found.select(
+        "start_time", "user_id", "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"),
+        "location", F.col("userAgent").alias("user_agent"),
+    ), f"{base}/songplays"))
+    write_parquet(lake.time_dim(fact), f"{base}/time")
+    return fact
+
+
 # ------------------------------------------------------- idempotent append
 
 PLAY_KEY = ["session_id", "item_in_session", "start_time"]

@@ -602,3 +602,70 @@ def artist_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("prev_plays", F.lit(0)).cast("bigint").alias("prev_plays"),
         (F.col("plays") - F.coalesce("prev_plays", F.lit(0))).cast("bigint").alias("change"),
     )
+
+
+LISTENER_RETENTION_SQL = """
+WITH w AS (
+  SELECT DISTINCT TRY_CAST(trim(userId) AS INTEGER) AS user_id,
+         CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week
+  FROM log_events WHERE page = 'NextSong' AND ts IS NOT NULL AND TRY_CAST(trim(userId) AS INTEGER) IS NOT NULL
+), c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY 1),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since, count(*) AS listeners,
+       cohort_size, count(*) / cohort_size AS retention
+FROM w JOIN c USING (user_id) JOIN s USING (cohort_week) GROUP BY cohort_week, week, cohort_size"""
+
+
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of first play and later week: how many of the cohort still play.
+
+    One shuffle carries a listener's set of weeks, combined before it, so a
+    listener with a tenth of the log moves as little as any other.
+    """
+    week = F.to_date(F.date_trunc("week", ts_millis("ts")))
+    p = _log(spark, root).where("page = 'NextSong' and ts is not null").select(user_id("userId").alias("user_id"), week.alias("week"))
+    weeks = p.where("user_id is not null").groupBy("user_id").agg(F.collect_set("week").alias("weeks"))
+    seen = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    cells = seen.groupBy("cohort_week", F.expr("cast(datediff(week, cohort_week) / 7 as int)").alias("weeks_since")).agg(
+        F.count("*").alias("listeners")
+    )
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("listeners"))).over(Window.partitionBy("cohort_week"))
+    return cells.withColumn("cohort_size", size).withColumn("retention", F.col("listeners") / F.col("cohort_size"))
+
+
+SONGS_PLAYED_TOGETHER_SQL = """
+WITH idx AS (
+  SELECT title, artist_name, duration, min(song_id) AS song_id FROM song_meta GROUP BY ALL
+), p AS (
+  SELECT DISTINCT sessionId, song_id FROM log_events
+  JOIN idx ON song = title AND artist = artist_name AND length = duration
+  WHERE page = 'NextSong' AND song_id IS NOT NULL
+), n AS (
+  SELECT a.song_id, b.song_id AS other_song_id, count(*) AS sessions
+  FROM p a JOIN p b ON a.sessionId = b.sessionId AND a.song_id <> b.song_id GROUP BY ALL
+)
+SELECT song_id, CAST(row_number() OVER (PARTITION BY song_id ORDER BY sessions DESC, other_song_id) AS INTEGER) AS rank,
+       other_song_id, sessions
+FROM n QUALIFY rank <= 10"""
+
+
+def songs_played_together(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every song the ``k`` songs that share most listening sessions with it.
+
+    A session's songs are paired once, smaller id first, and counted before the
+    counts are mirrored, which halves the largest shuffle.
+    """
+    shared_root(spark)
+    log = read_table(spark, root, "log_events").where("page = 'NextSong' and sessionId is not null")
+    songs = read_table(spark, root, "song_meta").where("song_id is not null")
+    heard = match_plays(log, catalogue_index(songs), how="inner").select("sessionId", "song_id").distinct().checkpoint()
+    pairs = heard.join(heard.withColumnRenamed("song_id", "other_song_id"), "sessionId").where("song_id < other_song_id")
+    counts = pairs.groupBy("song_id", "other_song_id").agg(F.count("*").alias("sessions"))
+    both = counts.select("sessions", F.inline(F.array(
+        F.struct("song_id", "other_song_id"),
+        F.struct(F.col("other_song_id").alias("song_id"), F.col("song_id").alias("other_song_id")),
+    )))
+    order = Window.partitionBy("song_id").orderBy(F.desc("sessions"), "other_song_id")
+    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "song_id", "rank", "other_song_id", "sessions"
+    )

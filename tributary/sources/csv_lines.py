@@ -22,6 +22,7 @@ def parse_csv_lines(
     fields: Sequence[str],
     line_col: str = "line",
     keep: Sequence[str] = (),
+    sep: str = ",",
 ) -> DataFrame:
     """Split each text line as CSV into the named text fields.
 
@@ -29,7 +30,7 @@ def parse_csv_lines(
     doubled quotes undone; ``keep`` columns of the input ride along.
     """
     schema = ", ".join(f"`{f}` string" for f in fields)
-    parsed = lines.select(*keep, F.from_csv(F.col(line_col), schema, CSV_OPTIONS).alias("_r"))
+    parsed = lines.select(*keep, F.from_csv(F.col(line_col), schema, {**CSV_OPTIONS, "sep": sep}).alias("_r"))
     return parsed.select(*keep, *[F.coalesce(F.col(f"_r.`{f}`"), F.lit("")).alias(f) for f in fields])
 
 
