@@ -332,29 +332,20 @@ SELECT CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, cou
 FROM s GROUP BY ALL"""
 
 
-def session_plays_percentiles(
-    spark: SparkSession, root: str, accuracy: int = 10000
-) -> DataFrame:
-    """Per month of session start: sessions, approximate p50/p90/p99 and max plays per session.
+def session_plays_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of session start: sessions, p50/p90/p99 and max plays per session.
 
-    ``percentile_approx`` keeps a bounded quantile summary per group (rank error
-    at most n / accuracy), so the cost does not grow with the session count.
+    Sessions of equal length are counted first, so the quantiles are exact and the
+    running sum sees one row per month and length, however many sessions there are.
     """
-    p = plays(_log(spark, root))
-    s = p.groupBy("sessionId").agg(
-        F.count(F.lit(1)).alias("n"), F.min("start_time").alias("t")
-    )
-    q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
-    return s.groupBy(F.year("t").alias("year"), F.month("t").alias("month")).agg(
-        F.count(F.lit(1)).alias("sessions"),
-        q.alias("_q"),
+    s = plays(_log(spark, root)).groupBy("sessionId").agg(F.count("*").alias("n"), F.min("start_time").alias("t"))
+    lengths = s.groupBy(F.year("t").alias("year"), F.month("t").alias("month"), "n").agg(F.count("*").alias("many"))
+    month = Window.partitionBy("year", "month")
+    ranked = lengths.withColumn("upto", F.sum("many").over(month.orderBy("n"))).withColumn("all", F.sum("many").over(month))
+    return ranked.groupBy("year", "month").agg(
+        F.sum("many").alias("sessions"),
+        *(F.min(F.when(F.col("upto") * 100 >= F.col("all") * q, F.col("n"))).alias(f"p{q}") for q in (50, 90, 99)),
         F.max("n").alias("max_plays"),
-    ).select(
-        "year", "month", "sessions",
-        F.col("_q")[0].cast("bigint").alias("p50"),
-        F.col("_q")[1].cast("bigint").alias("p90"),
-        F.col("_q")[2].cast("bigint").alias("p99"),
-        F.col("max_plays").cast("bigint"),
     )
 
 
@@ -591,16 +582,10 @@ def artist_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
     g = m.groupBy(
         "artist_id", F.to_date(F.date_trunc("week", "start_time")).alias("week_start")
     ).agg(F.count(F.lit(1)).alias("plays"))
-    prev = g.select(
-        F.col("artist_id").alias("_a"),
-        F.date_add("week_start", 7).alias("_w"),
-        F.col("plays").alias("prev_plays"),
-    )
-    j = g.join(prev, (g["artist_id"] == prev["_a"]) & (g["week_start"] == prev["_w"]), "left")
-    return j.select(
-        "artist_id", "week_start", "plays",
-        F.coalesce("prev_plays", F.lit(0)).cast("bigint").alias("prev_plays"),
-        (F.col("plays") - F.coalesce("prev_plays", F.lit(0))).cast("bigint").alias("change"),
+    before = F.lag(F.struct("week_start", "plays")).over(Window.partitionBy("artist_id").orderBy("week_start"))
+    follows = F.date_add(before["week_start"], 7) == F.col("week_start")
+    return g.withColumn("prev_plays", F.when(follows, before["plays"]).otherwise(0)).withColumn(
+        "change", F.col("plays") - F.col("prev_plays")
     )
 
 
