@@ -10,7 +10,7 @@ from tributary.operators.keys import dense_ids
 from tributary.operators.match import catalogue_index, match_plays
 from tributary.operators.merge import merge_into, read_merged
 from tributary.operators.quality import Check, ChecksFailed, assert_checks, key_duplicates, null_counts, run_checks
-from tributary.operators.sinks import append_new_keys, load_dimension
+from tributary.operators.sinks import append_new_keys, in_partitions_of, load_dimension
 from tributary.operators.upsert import first_per_key, insert_or_ignore, update_latest
 from tributary.session import work_path
 
@@ -120,3 +120,16 @@ def test_quality_operators(spark):
     with pytest.raises(ChecksFailed) as err:
         assert_checks(report)
     assert err.value.failed == ["empty", "nulls"]
+
+
+def test_append_reads_only_touched_partitions_and_knows_null_ones(spark, tmp_path):
+    path = str(tmp_path / "months")
+    rows = spark.createDataFrame([(1, 1), (2, 2), (3, None)], "k int, month int")
+    assert append_new_keys(spark, rows, path, ["k"], ["month"]) == 3
+    assert append_new_keys(spark, rows, path, ["k"], ["month"]) == 0
+    stored = spark.read.parquet(path)
+    found = in_partitions_of(stored, rows.where("k = 2"), ["month"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(month" in plan
+    assert [r.k for r in found.collect()] == [2]
+    assert in_partitions_of(stored, rows.where("false"), ["month"]).count() == 0

@@ -7,6 +7,8 @@ declared schema, so a job's result is the stored table, not the lazy plan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +107,18 @@ def load_dimension(df: DataFrame, path: str, mode: str) -> str:
     return path
 
 
+def in_partitions_of(table: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows of ``table`` in the partitions that ``batch`` touches; other folders are not read.
+
+    Only the batch's distinct partition values come to the driver.
+    """
+    if not columns:
+        return table
+    values = batch.select(*columns).distinct().collect()
+    touched = [reduce(and_, (F.col(c).eqNullSafe(F.lit(v[c])) for c in columns)) for v in values]
+    return table.where(reduce(or_, touched, F.lit(False)))
+
+
 def append_new_keys(
     spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str],
     partition_by: Sequence[str] = (),
@@ -113,28 +127,18 @@ def append_new_keys(
 
     The batch is reduced to one row per key, then anti-joined with the stored
     keys; reloading an overlapping batch appends nothing twice. Returns the
-    number of appended rows. With ``partition_by`` the anti join only reads
-    partitions the batch touches (dynamic partition pruning).
+    number of appended rows. With ``partition_by``, which must follow from the
+    key, only the partitions that the batch touches are read.
     """
-    one = batch.dropDuplicates(list(key))
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*key, *[c for c in partition_by if c not in key])
-        cond = [one[k].eqNullSafe(existing[k]) for k in key]
-        for c in partition_by:
-            if c not in key:
-                cond.append(one[c] == existing[c])
-        new = one.join(existing, cond, "left_anti")
-    else:
-        new = one
-    # Fix the new rows before appending: the anti join reads the same table.
     shared_root(spark)
-    new = new.checkpoint(eager=True)
+    new = batch.dropDuplicates(list(key)).checkpoint()
+    if path_exists(spark, path):
+        stored = in_partitions_of(spark.read.parquet(path), new, partition_by).select(*key)
+        # Fixed before appending: the anti join reads the same table.
+        new = new.join(stored, reduce(and_, (new[k].eqNullSafe(stored[k]) for k in key)), "left_anti").checkpoint()
     n = new.count()
     if n:
-        w = new.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        write_parquet(new, path, partition_by, mode="append")
     return n
 
 
