@@ -23,7 +23,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut long lines that occurred before; n_chars follows the text."""
+    """Cut lines that occurred before; n_chars follows the text."""
     out = line_dedup.without_repeated_lines(docs)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

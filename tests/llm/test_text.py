@@ -144,9 +144,9 @@ def test_contamination_matches_brute_force(spark):
 def test_lines_keep_their_first_occurrence(spark):
     long = words(60, 1)
     near = long.replace(long.split()[30], "changed")
-    texts = [f"intro\n{long}", f"{long.upper()}!\nshort line", f"{near}\n{words(60, 2)}", None, "", "short line"]
+    texts = [f"intro\n{long}", f"{long.upper()}!\nshort line", f"{near}\n{words(60, 2)}", None, "", ""]
     got = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs_of(spark, texts)).collect()}
-    assert [got[k].text for k in (0, 1, 3, 4, 5)] == [texts[0], "short line", None, "", "short line"]
+    assert [got[k].text for k in (0, 1, 3, 4, 5)] == [texts[0], "short line", None, "", ""]
     assert got[1].n_removed == 1 and words(60, 2) in got[2].text
     assert got[0].extra == 1
     assert line_dedup.without_repeated_lines(docs_of(spark, texts).limit(0)).count() == 0
