@@ -144,7 +144,7 @@ def test_contamination_matches_brute_force(spark):
 def test_lines_keep_their_first_occurrence(spark):
     long = words(60, 1)
     near = long.replace(long.split()[30], "changed")
-    texts = [f"intro\n{long}", f"{long.upper()}!\nshort line", f"{near}\n{words(60, 2)}", None, "", ""]
+    texts = [f"intro\n{long}", f"{long.upper()}!\nshort line", f"{near}\n{words(60, 2)}", None, "", "short line"]
     got = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs_of(spark, texts)).collect()}
     assert [got[k].text for k in (0, 1, 3, 4, 5)] == [texts[0], "short line", None, "", ""]
     assert got[1].n_removed == 1 and words(60, 2) in got[2].text
@@ -152,29 +152,33 @@ def test_lines_keep_their_first_occurrence(spark):
     assert line_dedup.without_repeated_lines(docs_of(spark, texts).limit(0)).count() == 0
 
 
-def test_line_fingerprints_count_every_word():
+def test_similar_lines_share_a_key():
     r = random.Random(6)
-    lines = [[words(1, r.random()).encode() for _ in range(n)] for n in (1, 2, 254, 255, 256, 700, 3)]
-    got = line_dedup.line_fingerprints(lines)
-    assert (got == np.concatenate([line_dedup.line_fingerprints([w]) for w in lines])).all()
-    for line, found in zip(lines, got.view(np.uint64)):
-        each = [line_dedup.line_fingerprints([[w]]).view(np.uint64)[0] for w in line]
-        for k, whole in enumerate(found):
-            ones = [sum(int(e[k]) >> b & 1 for e in each) for b in range(64)]
-            assert int(whole) == sum(1 << b for b in range(64) if 2 * ones[b] > len(line))
+    levels = np.random.default_rng(6).integers(0, 99, line_dedup.WORD_BUCKETS).astype(np.uint8)
+    for n, changed, least in [(4, 0, 1), (5, 1, 1), (10, 1, 1), (10, 2, 1), (20, 4, 1), (50, 1, 1), (50, 5, 0.99), (50, 10, 0.95), (300, 60, 0.95)]:
+        lines = [words(n, k).encode().split() for k in range(300)]
+        others = [line.copy() for line in lines]
+        for line in others:
+            for at in r.sample(range(n), changed):
+                line[at] = words(1, r.random()).encode()
+            if changed < n // 5 or n == 4:
+                line.insert(r.randint(0, n), line[0])  # a word twice
+        keys = [zip(*(k.to_pylist() for k in line_dedup.line_keys(x, levels, 0.8))) for x in (lines, others)]
+        met = [any(x == y for x, y in zip(a, b)) or not set(p).isdisjoint(q) for (a, p), (b, q) in zip(*keys)]
+        assert np.mean(met) >= least, (n, changed)
 
 
 def test_variants_of_one_line_form_one_group(spark):
     r, base = random.Random(7), words(80, 3).split()
     texts = []
-    for k in range(60):  # up to three words changed, so most share a block with many others
+    for k in range(60):  # up to three words changed, so most share a key with many others
         line = base.copy()
         for at in r.sample(range(80), k % 4):
             line[at] = words(1, 100 + k * 80 + at)
         texts.append(" ".join(line))
     got = line_dedup.without_repeated_lines(docs_of(spark, [*texts, words(80, 4)])).orderBy("doc_id").collect()
     kept = [g.doc_id for g in got if g.text]
-    assert kept[0] == 0 and kept[-1] == 60 and len(kept) < 20
+    assert kept == [0, 60]
 
 
 def test_quality_and_language_on_held_out_rows(spark, root):
