@@ -168,6 +168,17 @@ def test_similar_lines_share_a_key():
         assert np.mean(met) >= least, (n, changed)
 
 
+def test_lines_with_a_fifth_of_their_words_changed_are_repeats(spark):
+    texts = []
+    for n in (5, 10, 15, 20, 60):
+        line = words(n, n).split()
+        for changed in (0, n // 5, n // 5 + 1):  # the last has too many changes
+            texts.append(" ".join([*words(changed, 1000 * n + changed).split(), *line[changed:]]))
+    got = line_dedup.without_repeated_lines(docs_of(spark, texts)).orderBy("doc_id").collect()
+    # The third is compared with the second too, from which it differs in all its changed words.
+    assert [g.n_removed for g in got] == [0, 1, 0] * 5
+
+
 def test_variants_of_one_line_form_one_group(spark):
     r, base = random.Random(7), words(80, 3).split()
     texts = []
