@@ -12,6 +12,7 @@ from tributary.llm.components import connected_components
 from tributary.llm.preferences import preference_pairs
 from tributary.llm.tokens import StretchEncoder, tokenizer_path
 from tributary.llm.vector_dedup import near_vectors
+from tributary.llm.vector_graph import Graph
 
 DOCS = "doc_id long, text string, score string, extra int"
 # Made up for the tests: white-space runs, zero bytes, marker strings, long words.
@@ -253,6 +254,23 @@ def test_vectors_match_all_pairs(spark):
     assert all(got[k].n_links == 0 and got[k].component_id == k and got[k].kept for k, _ in odd)
 
 
+def test_rare_links_are_found_though_each_vector_finds_itself():
+    class Nearsighted(Graph):
+        def search(self, queries, beam, *rest):
+            ids, sims = super().search(queries, beam, *rest)
+            if beam < 50:
+                sims[:, 1:] = -2  # a narrow beam sees the nearest vector only
+            return ids, sims
+
+    r = np.random.default_rng(8)
+    x = r.normal(size=(1000, 32))
+    x[:10] = x[10:20] + r.normal(size=(10, 32)) * 0.2
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    built = Graph.build(x)
+    q, v = Nearsighted(built.vectors, built.links).links_above(x, np.arange(1000), 0.9)
+    assert set(zip(q.tolist(), v.tolist())) == {(k, (k + 10) % 20) for k in range(20)}
+
+
 def test_preferences_render_the_shared_turns_once(spark):
     # Chat turns made up for the test.
     both = [(0, "system", "s"), (1, "user", "q")]
