@@ -228,6 +228,12 @@ def test_main_text_by_markup_and_by_neighbour(spark):
     }
 
 
+def test_only_pages_of_larger_hosts_look_beyond_their_partition(spark):
+    made = spark.createDataFrame([(k, f"host{k}", k < 50) for k in range(60)], "page_id long, host string, alone boolean")
+    pages = made.select("host").unionAll(made.where("page_id in (7, 55)").select("host"))
+    assert [r.page_id for r in main_text.cut_off(made, pages).collect()] == [7]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     r = random.Random(4)
     for _ in range(300):

@@ -120,6 +120,15 @@ def own_lines(mine: list[str], near: list[str] | None) -> list[str]:
     return mine if len(gone) == len(mine) else [x for k, x in enumerate(mine) if k not in gone]
 
 
+def cut_off(made: DataFrame, pages: DataFrame) -> DataFrame:
+    """Pages that lack a neighbour only because their partition ends: at most two per partition.
+
+    The only page of a host has none anywhere.
+    """
+    several = pages.groupBy("host").agg(F.count("*").alias("n")).where("n > 1").select("host")
+    return made.where("alone").join(several, "host", "left_semi")
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) per row of ``pages`` (page_id, url, html).
 
@@ -150,7 +159,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         def out(row, after):
             near = [x for x in (before, after) if x and x["host"] == row["host"]]
             text = row["text"] or "\n".join(own_lines(row["others"], near[0]["others"] if near else None))
-            return {"page_id": row["page_id"], "url": row["url"], "text": text, "alone": not near and not row["text"] and bool(row["others"])}
+            return {"page_id": row["page_id"], "url": row["url"], "host": row["host"], "text": text, "alone": not near and not row["text"] and bool(row["others"])}
 
         for batch in batches:
             done = []
@@ -164,9 +173,8 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([out(held, None)], RESULT)
 
     sorted_pages = parsed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    made = sorted_pages.mapInArrow(difference, "page_id long, url string, text string, alone boolean").checkpoint()
-    # A page may be the only one of its host in its partition, at most two per partition: they look further.
-    alone = made.where("alone").select(F.col("page_id").alias("id"), F.col("url").alias("own_url"))
+    made = sorted_pages.mapInArrow(difference, "page_id long, url string, host string, text string, alone boolean").checkpoint()
+    alone = cut_off(made, parsed).select(F.col("page_id").alias("id"), F.col("url").alias("own_url")).checkpoint()
     rest = parsed.select("host", "path", "page_id", "others", "url")
     mine = rest.join(F.broadcast(alone), F.col("page_id").eqNullSafe(F.col("id")) & F.col("url").eqNullSafe(F.col("own_url")))
     mine = mine.select("host", F.struct("path", "page_id").alias("place"), "id", "own_url", F.col("others").alias("own"))
@@ -183,7 +191,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     ).select("page_id", "url", F.coalesce("cut", "text").alias("text"))
 
 
-RESULT = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("alone", pa.bool_())])
+RESULT = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("text", pa.string()), ("alone", pa.bool_())])
 
 
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
