@@ -142,6 +142,12 @@ def test_contamination_matches_brute_force(spark):
         assert tuple(got[k]) == (k, len(mine), len(hit), len(named), sha, bool(hit))
 
 
+def test_contamination_of_a_document_without_id(spark):
+    docs = spark.createDataFrame([(None, words(12, 1)), (None, words(12, 2)), (1, words(12, 1))], "doc_id long, text string")
+    got = decontaminate.contamination(docs, spark.createDataFrame([(7, words(12, 1))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_hit, r.n_items, r.contaminated) for r in got) == [(0, 0, 0, False), (0, 12, 1, True), (1, 12, 1, True)]
+
+
 def test_lines_keep_their_first_occurrence(spark):
     long = words(60, 1)
     near = long.replace(long.split()[30], "changed")

@@ -77,7 +77,8 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     named = found.select(*key, F.col("item_id").cast("string").alias("item")).distinct().groupBy(*key).agg(
         F.count("*").alias("n_items"), F.array_join(F.array_sort(F.collect_list("item")), ",").alias("items")
     )
-    met = words.join(named, key).withColumnRenamed("doc_id", "id")
+    named = named.toDF("id", "hash", "n_items", "items")
+    met = words.join(named, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).drop("doc_id", "hash")
     every = docs.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.size(normalised_words("text")).cast("bigint").alias("n_words")
     )
