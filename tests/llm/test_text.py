@@ -218,6 +218,14 @@ def test_forward_sums_all_segmentations():
     assert got == pytest.approx((0.2 * 0.3 + 0.5) ** 2)
 
 
+def test_expected_pieces_count_long_words_whole():
+    pieces = {"a": 0.2, "b": 0.3, "ab": 0.5}
+    got, both = language.expected_pieces("ab", pieces, 2), 0.5 / (0.5 + 0.2 * 0.3)
+    assert got == pytest.approx({"ab": both, "a": 1 - both, "b": 1 - both})
+    got = language.expected_pieces("x" * 300 + "ab" * 300, pieces, 2)
+    assert got == pytest.approx({"x": 300, "ab": 300 * both, "a": 300 * (1 - both), "b": 300 * (1 - both)})
+
+
 def test_main_text_by_markup_and_by_neighbour(spark):
     article = (
         "<html><head><title>t</title></head><body><nav>menu</nav><div class='ad'>buy</div><article><h1>A &amp; B</h1>"

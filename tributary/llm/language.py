@@ -68,22 +68,21 @@ def forward(words: list[str], pieces: dict[str, int], chances: np.ndarray, longe
 
 def expected_pieces(word: str, pieces: dict[str, float], longest: int) -> dict[str, float]:
     """How often each piece occurs in the word, on average over its segmentations."""
-    word = word[:200]
     size = len(word)
-    left, right = [1.0] + [0.0] * size, [0.0] * size + [1.0]
-    spans = [
-        (a, b, word[a:b], pieces.get(word[a:b], UNKNOWN if b == a + 1 else 0.0))
-        for b in range(1, size + 1) for a in range(max(0, b - longest), b)
-    ]
-    spans = [s for s in spans if s[3]]
-    for a, b, _, p in spans:
-        left[b] += left[a] * p
-    for a, b, _, p in reversed(spans):
-        right[a] += p * right[b]
+    left, steps = [1.0] + [0.0] * size, []
+    for b in range(1, size + 1):
+        low = max(0, b - longest)
+        spans = [(a, word[a:b], left[a] * pieces.get(word[a:b], UNKNOWN if b == a + 1 else 0.0)) for a in range(low, b)]
+        left[b] = total = sum(s[2] for s in spans)
+        steps.append([(a, piece, x / total) for a, piece, x in spans if x])
+        if total < 1e-100:  # keep long words in range
+            left[low : b + 1] = [x * 1e100 for x in left[low : b + 1]]
     out: dict[str, float] = defaultdict(float)
-    if left[size] > 0:
-        for a, b, piece, p in spans:
-            out[piece] += left[a] * p * right[b] / left[size]
+    cuts = [0.0] * size + [1.0]  # how likely a piece ends there
+    for b in range(size, 0, -1):
+        for a, piece, share in steps[b - 1]:
+            out[piece] += cuts[b] * share
+            cuts[a] += cuts[b] * share
     return out
 
 
