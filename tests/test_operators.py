@@ -67,7 +67,7 @@ def test_insert_or_ignore_keeps_existing(spark):
     assert got == [("s1", "old"), ("s2", "a")]
 
 
-def test_merge_into_is_idempotent(spark):
+def test_merging_a_batch_twice_changes_nothing(spark):
     path = work_path(spark, "merge-test")
 
     def newest(df):
@@ -75,10 +75,10 @@ def test_merge_into_is_idempotent(spark):
 
     up1 = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "k int, v string, o int")
     up2 = spark.createDataFrame([(1, "late", 0), (3, "c", 2)], "k int, v string, o int")
-    merge_into(spark, up1, path, ["k"], newest)
-    merge_into(spark, up2, path, ["k"], newest)
-    merge_into(spark, up2, path, ["k"], newest)  # a retried batch
-    got = sorted((r.k, r.v) for r in read_merged(spark, path).collect())
+    merge_into(spark, up1, path, newest)
+    merge_into(spark, up2, path, newest)
+    merge_into(spark, up2, path, newest)  # a retried batch
+    got = sorted((r.k, r.v) for r in read_merged(spark, path, newest).collect())
     assert got == [(1, "a"), (2, "b"), (3, "c")]
 
 

@@ -61,23 +61,6 @@ def write_sorted(df: DataFrame, path: str, key: str, partitions: int | None = No
     return path
 
 
-def write_bucketed(
-    df: DataFrame, table: str, key: str, buckets: int, path: str
-) -> str:
-    """Store a table bucketed and sorted on ``key`` (distribution key layout).
-
-    Two tables bucketed the same way on the join key join without a shuffle.
-    """
-    (
-        df.write.mode("overwrite")
-        .bucketBy(buckets, key)
-        .sortBy(key)
-        .option("path", path)
-        .saveAsTable(table)
-    )
-    return table
-
-
 def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """CSV with a header line and every field quoted.
 

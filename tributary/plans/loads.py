@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.common import ts_millis, user_id
+from tributary.operators.colocate import PART, store_colocated
 from tributary.operators.keys import dense_ids
 from tributary.operators.match import catalogue_index, match_plays
+from tributary.operators.merge import path_exists
 from tributary.operators.sinks import append_new_keys, read_back, write_parquet, write_sorted
 from tributary.operators.upsert import first_per_key, insert_or_ignore, update_latest
 from tributary.plans import lake
 from tributary.plans.log import PLAY_PAGE, plays
-from tributary.operators.merge import path_exists
 from tributary.session import shared_root, use_utc, work_path
 from tributary.sources.tables import read_table
 
@@ -309,28 +310,24 @@ def dense_play_ids(spark: SparkSession, root: str) -> DataFrame:
     return ided.select("play_id", "start_time", "session_id", "item_in_session")
 
 
-def songplays_bucketed_join(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
-    """Plays per catalogue song joining fact and songs stored bucketed on song_id.
+def colocated_song_plays(spark: SparkSession, log: DataFrame, songs: DataFrame, path: str, **layout) -> DataFrame:
+    """(song_id, title, year, plays) from fact and songs stored co-located on song_id below ``path``.
 
-    Both tables are bucketed and sorted on song_id with the same bucket count,
-    so the per-song aggregates and the join run without an exchange.
+    Counting and joining read both tables as they are stored; only one row per
+    song and part is shuffled afterwards.
     """
-    import uuid
+    matched = match_plays(plays(log), catalogue_index(songs), how="inner")
+    fact = matched.select("song_id", "start_time", F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"))
+    per_song = songs.groupBy("song_id").agg(F.min("title").alias("title"), F.max("year").alias("year"))
+    fact, per_song = store_colocated(spark, fact, per_song, "song_id", path, **layout)
+    parts = fact.groupBy("song_id", PART).agg(F.count("*").alias("plays")).join(per_song, ["song_id", PART])
+    return parts.groupBy("song_id", "title", "year").agg(F.sum("plays").alias("plays"))
+
 
+def songplays_bucketed_join(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per catalogue song, joined without reshuffling the stored tables."""
     log, songs = _inputs(spark, root)
-    base = work_path(spark, "bucketed")
-    tag = uuid.uuid4().hex[:8]
-    matched = match_plays(plays(log), catalogue_index(songs), how="inner").select("song_id")
-    for name, df in (("fact", matched), ("songs", lake.songs_dim(songs))):
-        (
-            df.write.mode("overwrite").bucketBy(buckets, "song_id").sortBy("song_id")
-            .option("path", f"{base}/{name}").saveAsTable(f"{name}_{tag}")
-        )
-    fact = spark.table(f"fact_{tag}").groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
-    dims = spark.table(f"songs_{tag}").groupBy("song_id").agg(
-        F.min("title").alias("title"), F.max("year").alias("year")
-    )
-    return fact.join(dims, "song_id", "left").select("song_id", "title", "year", "plays")
+    return colocated_song_plays(spark, log, songs, work_path(spark, "colocated"))
 
 
 TIME_RANGE_DEFAULT = (dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 2))

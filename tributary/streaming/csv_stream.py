@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tributary.operators.merge import merge_into
+from tributary.operators.merge import merge_into, read_merged
 from tributary.plans.serving import session_item_rows
 from tributary.session import use_utc
 
@@ -17,6 +17,21 @@ LINE_RECORD = StructType([
 ])
 
 
+KEY = ["session_id", "item_in_session"]
+VALUES = ["artist_name", "song_title", "duration"]
+
+
+def latest_items(rows: DataFrame) -> DataFrame:
+    """One row per session item: the line latest in ``_order``."""
+    best = rows.groupBy(*KEY).agg(F.max_by(F.struct(*VALUES, "_order"), "_order").alias("_v"))
+    return best.select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in [*VALUES, "_order"]])
+
+
+def session_items(spark: SparkSession, table_path: str) -> DataFrame:
+    """The serving table as of the last merged batch."""
+    return read_merged(spark, table_path, latest_items).drop("_order")
+
+
 def session_item_stream(
     spark: SparkSession, lines_root: str, table_path: str, checkpoint: str, files_per_batch: int = 4
 ) -> None:
@@ -34,16 +49,9 @@ def session_item_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .json(lines_root)
     )
-    key = ["session_id", "item_in_session"]
-    values = ["artist_name", "song_title", "duration"]
-
-    def reduce(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy(*key).agg(F.max_by(F.struct(*values, "_order"), "_order").alias("_v"))
-        return best.select(*key, *[F.col(f"_v.{c}").alias(c) for c in [*values, "_order"]])
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         latest = session_item_rows(batch, with_order=True)
-        merge_into(spark, latest, table_path, key, reduce)
+        merge_into(spark, latest, table_path, latest_items)
 
     q = (
         stream.writeStream.foreachBatch(write_batch)
