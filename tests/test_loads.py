@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 from collections import deque
 
@@ -67,6 +68,25 @@ def test_approx_listeners_within_bounds(spark, root):
             assert abs(approx[k] - v) <= 0.1 * v
 
 
+def test_listener_sketches_are_exact_when_small_and_stable(spark):
+    sizes = [*range(1, 11), 60, 400, 3000, 20_000]
+    rows = spark.createDataFrame([(k,) for k in sizes], "k long").select("k", F.explode(F.sequence(F.lit(1), "k")).alias("u"))
+    rows = rows.select(F.concat(F.lit("s"), "k").alias("song_id"), (F.col("u") * 7919).cast("int").alias("user_id"), F.explode(F.array(F.lit(0), F.lit(1))).alias("again"))
+    rows = rows.withColumn("start_time", F.timestamp_seconds(F.pmod(F.hash("user_id", "again"), F.lit(20)) * 86_400))
+    rows = rows.unionByName(rows.where("song_id = 's3'").withColumn("user_id", F.lit(None).cast("int")))
+    runs = []
+    for parts in (1, 3, 16):
+        days = reports.daily_listeners(rows.repartition(parts, F.rand(parts)))
+        runs.append({r.song_id: (r.plays, r.listeners_approx) for r in reports.listeners_of_days(days).collect()})
+    assert runs[0] == runs[1] == runs[2]
+    for k in sizes:
+        plays, found = runs[0][f"s{k}"]
+        assert plays == (12 if k == 3 else 2 * k) and (found == k if k <= 10 else abs(found - k) <= 0.1 * k)
+    one_day = reports.listeners_of_days(reports.daily_listeners(rows).where("day = '1970-01-05'"))
+    exact = {r.song_id: r.n for r in rows.where("start_time = '1970-01-05'").groupBy("song_id").agg(F.count_distinct("user_id").alias("n")).collect()}
+    assert all(abs(r.listeners_approx - exact[r.song_id]) <= 0.1 * exact[r.song_id] for r in one_day.collect())
+
+
 def test_crawl_depth_matches_breadth_first_search(spark, root):
     got = {r.url: (r.depth, r.paths) for r in pages.crawl_depth(spark, root).collect()}
     rows = duckdb.sql(f"SELECT url, html FROM read_parquet('{root}/stat_pages.parquet')").fetchall()
@@ -92,6 +112,30 @@ def test_crawl_depth_matches_breadth_first_search(spark, root):
     assert got == best
 
 
+def test_bitmaps_of_many_starts_equal_a_search_from_each(spark):
+    r = random.Random(4)
+    edges = {(r.randrange(300), r.randrange(300)) for _ in range(250)} | {(k, k + 1) for k in range(400, 406)} | {(406, 400)}
+    starts = [*range(0, 300, 3), 400, 403] + [*range(1000, 34_000)]  # more than one bitmap holds
+    edges |= {(k, 299) for k in range(1000, 34_000)}
+    depth, paths, near = {}, {}, {}
+    for a, b in edges:
+        near.setdefault(a, []).append(b)
+    for s in starts:
+        hops, todo = {s: 0}, deque([s])
+        while todo:
+            at = todo.popleft()
+            for b in near.get(at, ()):
+                if b not in hops:
+                    hops[b] = hops[at] + 1
+                    todo.append(b)
+        for u, d in hops.items():
+            depth[u], paths[u] = min(d, depth.get(u, d)), paths.get(u, 0) + 1
+    table = spark.createDataFrame([(str(a), str(b)) for a, b in edges], "src string, dst string")
+    got = pages.reached_from(table, spark.createDataFrame([(str(s),) for s in starts], "url string")).collect()
+    assert len(got) == len(depth) and {int(x.url): (x.depth, x.paths) for x in got} == {u: (depth[u], paths[u]) for u in depth}
+    assert pages.reached_from(table, spark.createDataFrame([], "url string")).count() == 0
+
+
 def test_serving_lookups_follow_tables(spark, root):
     t = serving.user_session_table(spark, root)
     top = t.groupBy("user_id", "session_id").count().orderBy(F.desc("count"), "user_id", "session_id").first()
@@ -157,7 +201,7 @@ def test_gap_sessions_match_brute_force(spark, tmp_path):
     from tributary.schemas import LOG_EVENT
 
     hour, gap = 3_600_000, reports.SESSION_GAP_MS
-    t0 = 1_541_000_000_000 - 1_541_000_000_000 % hour  # an hour border
+    t0 = 1_534_000_000_000 - 1_534_000_000_000 % hour  # an hour border
     # (userId, ts, sessionId, page, src_file): made-up plays covering gaps of exactly
     # 30 minutes, equal times, hour borders, empty hours, repeated rows and NULLs.
     spec = [

@@ -18,7 +18,7 @@ from tributary.functions.common import ts_millis, user_id
 from tributary.operators.dedupe import distinct_except
 from tributary.operators.match import catalogue_index, match_plays
 from tributary.plans.log import plays
-from tributary.session import shared_root, use_utc
+from tributary.session import shared_root, use_utc, work_path
 from tributary.sources.tables import read_table
 
 # Common table expressions of the DuckDB statements below.
@@ -539,35 +539,33 @@ def song_plays_listeners(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_song_listeners(
-    spark: SparkSession, root: str, rsd: float = 0.02, exact_below: int = 100
-) -> DataFrame:
-    """Per played song: exact plays and estimated distinct listeners.
+def daily_listeners(matched: DataFrame, lg_k: int = 12) -> DataFrame:
+    """(day, song_id, plays, listeners) of ``matched`` plays; ``listeners`` is a sketch of user ids.
 
-    HyperLogLog++ (relative standard error ``rsd``) gives a fixed-size sketch
-    per song, so memory does not grow with listeners. Spark's sketch has no
-    sparse mode, so tiny counts can be off by one; songs whose estimate is at
-    most ``exact_below`` are therefore recounted exactly. That pass only sees
-    (song, listener) pairs of those small songs, so it is bounded by
-    ``exact_below`` pairs per song and never touches a hot song.
+    A sketch takes at most 2^``lg_k`` bytes and counts with a relative standard error
+    of 1.04 / 2^(lg_k / 2), 1.6% by default. Store this table once per day: any period's
+    listeners follow from its days, which plain distinct counts do not allow.
     """
-    m = _matched(spark, root).select("song_id", "user_id").cache()
-    est = m.groupBy("song_id").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct("user_id", rsd).alias("_est"),
-    )
-    small = est.where(F.col("_est") <= exact_below).select("song_id")
-    exact = (
-        m.join(small, "song_id", "left_semi").where(F.col("user_id").isNotNull())
-        .distinct().groupBy("song_id").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "song_id", "left").select(
-        "song_id", "plays",
-        F.when(F.col("_est") <= exact_below, F.coalesce("_exact", F.lit(0)))
-        .otherwise(F.col("_est")).cast("bigint").alias("listeners_approx"),
+    return matched.groupBy(F.to_date("start_time").alias("day"), "song_id").agg(
+        F.count("*").alias("plays"), F.hll_sketch_agg("user_id", lg_k).alias("listeners")
     )
 
 
+def listeners_of_days(days: DataFrame) -> DataFrame:
+    """(song_id, plays, listeners_approx) over all given rows of daily_listeners()."""
+    merged = days.groupBy("song_id").agg(F.sum("plays").alias("plays"), F.hll_union_agg("listeners").alias("all"))
+    # A sketch still remembers in which order users came and counts by that. Merged with
+    # itself it keeps its users and forgets the order, so reruns give equal estimates.
+    return merged.select("song_id", "plays", F.hll_sketch_estimate(F.hll_union("all", "all")).alias("listeners_approx"))
+
+
+def approx_song_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Per played song: exact plays and estimated distinct listeners, from stored daily sketches."""
+    path = work_path(spark, "daily-listeners")
+    daily_listeners(_matched(spark, root)).write.partitionBy("day").parquet(path)
+    return listeners_of_days(spark.read.parquet(path))
+
+
 ARTIST_WEEKLY_TREND_SQL = "WITH " + MATCHED_CTE + """,
 g AS (SELECT artist_id, CAST(date_trunc('week', start_time) AS DATE) AS week_start, count(*) AS plays
       FROM matched GROUP BY ALL)
