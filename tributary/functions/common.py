@@ -64,18 +64,6 @@ def date_parts(col: str | Column) -> list[Column]:
     ]
 
 
-def utf8_bytes(col: str | Column) -> Column:
-    """Length of a string in UTF-8 bytes."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.octet_length(c)
-
-
-def round_half_up(col: str | Column, scale: int = 0) -> Column:
-    """Round half away from zero (Spark's ``round``), as the warehouse numeric casts do."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.round(c, scale)
-
-
 def fixed_point(col: str | Column, precision: int, scale: int) -> Column:
     """Fixed-point value as a numeric(precision, scale) column stores it (half up)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -64,9 +64,9 @@ def write_sorted(df: DataFrame, path: str, key: str, partitions: int | None = No
 def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """CSV with a header line and every field quoted.
 
-    ``single_file`` funnels all rows through one task; keep it for small exports.
+    With ``single_file`` one task writes all rows; reading and parsing stay spread.
     """
-    w = df.coalesce(1) if single_file else df
+    w = df.repartition(1) if single_file else df
     (
         w.write.mode("overwrite")
         .option("header", True)
@@ -123,8 +123,3 @@ def append_new_keys(
     if n:
         write_parquet(new, path, partition_by, mode="append")
     return n
-
-
-def with_row_count(df: DataFrame) -> DataFrame:
-    """One row (rows bigint) with the row count of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))

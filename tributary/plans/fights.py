@@ -504,11 +504,6 @@ def fighters_dimension_table(spark: SparkSession, root: str) -> DataFrame:
     return read_back(spark, write_parquet(fighters_clean(profiles), work_path(spark, "fighters")))
 
 
-def fight_facts_table(spark: SparkSession, root: str) -> DataFrame:
-    """Fights fact straight from the stored fight-record table."""
-    return fights_fact(_rounds(spark, root))
-
-
 def fighter_rate_stats(spark: SparkSession, root: str) -> DataFrame:
     """Career rates per fighter: strikes per minute, takedowns per 15 minutes, and defence.
 

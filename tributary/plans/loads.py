@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.common import ts_millis, user_id
+from tributary.functions.common import user_id
 from tributary.operators.colocate import PART, store_colocated
 from tributary.operators.keys import dense_ids
 from tributary.operators.match import catalogue_index, match_plays

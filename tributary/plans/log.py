@@ -22,8 +22,3 @@ def plays(log: DataFrame, dedupe: bool = True) -> DataFrame:
     if dedupe:
         p = distinct_except(p, ["src_file"])
     return p.withColumn("start_time", ts_millis("ts")).withColumn("user_id", user_id("userId"))
-
-
-def matched_plays(log: DataFrame, songs: DataFrame, how: str = "left") -> DataFrame:
-    """Deduplicated plays with song_id, artist_id of their exact catalogue match."""
-    return match_plays(plays(log), catalogue_index(songs), how=how)

@@ -2,21 +2,20 @@
 
 Each table answers one lookup and is keyed like a wide-column store table:
 the rows of one key are last-write-wins (the line written last, by file name
-then line number, replaces earlier ones), and the table is stored bucketed on
-one column of its partition key and sorted on its clustering key, so a lookup
-by partition key reads one bucket (Spark prunes buckets only on a single
-bucket column) and returns rows already in clustering order.
+then line number, replaces earlier ones), and the table is stored by one column of
+its partition key and sorted on its clustering key. A lookup takes the path of a
+stored table, reads the one bucket of its key and writes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary import schemas
+from tributary.operators.keyed import read_keyed, store_keyed
 from tributary.operators.sinks import write_quoted_csv
 from tributary.session import use_utc, work_path
 from tributary.sources.csv_lines import parse_csv_lines, scan_csv
@@ -49,22 +48,6 @@ def last_write_wins(
     return latest.select(*key, *[F.col(f"_v.{v}").alias(v) for v in out])
 
 
-def store_bucketed(
-    spark: SparkSession, df: DataFrame, name: str, bucket_by: Sequence[str],
-    sort_by: Sequence[str], buckets: int = 16,
-) -> DataFrame:
-    """Save as a bucketed, sorted table under the shared folder; return the table."""
-    table = f"{name}_{uuid.uuid4().hex[:8]}"
-    (
-        df.write.mode("overwrite")
-        .bucketBy(buckets, *bucket_by)
-        .sortBy(*sort_by)
-        .option("path", work_path(spark, name))
-        .saveAsTable(table)
-    )
-    return spark.table(table)
-
-
 def session_item_rows(lines: DataFrame, with_order: bool = False) -> DataFrame:
     p = csv_plays(lines).select(
         "file_name", "line_no",
@@ -115,99 +98,111 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "event_csv_lines")
 
 
-def session_item_table(spark: SparkSession, root: str) -> DataFrame:
-    """Serving table keyed (session_id, item_in_session): artist, title, duration."""
-    t = session_item_rows(_lines(spark, root))
-    return store_bucketed(spark, t, "session_item", ["session_id"], ["session_id", "item_in_session"])
+def store_session_items(lines: DataFrame, path: str) -> str:
+    """Store the table keyed (session_id, item_in_session): artist, title, duration."""
+    return store_keyed(session_item_rows(lines), path, "session_id", ["session_id", "item_in_session"])
 
 
-def user_session_table(spark: SparkSession, root: str) -> DataFrame:
-    """Serving table keyed ((user_id, session_id), item_in_session).
+def store_user_sessions(lines: DataFrame, path: str) -> str:
+    """Store the table keyed ((user_id, session_id), item_in_session).
 
-    Bucketed on session_id alone: a lookup by (user, session) then reads one
-    bucket, and a listener with very many sessions still spreads over all
-    buckets instead of filling one.
+    Stored by session_id alone, so a listener with very many sessions spreads over all buckets.
     """
-    t = user_session_rows(_lines(spark, root))
-    return store_bucketed(
-        spark, t, "user_session", ["session_id"], ["user_id", "session_id", "item_in_session"]
-    )
+    return store_keyed(user_session_rows(lines), path, "session_id", ["user_id", "session_id", "item_in_session"])
+
+
+def store_song_listeners(lines: DataFrame, path: str) -> str:
+    """Store the table keyed (song_title, (artist_name, user_id))."""
+    return store_keyed(song_listener_rows(lines), path, "song_title", ["song_title", "artist_name", "user_id"])
+
+
+def song_at(spark: SparkSession, path: str, session_id: int, item_in_session: int) -> DataFrame:
+    """Artist, title and length of the song played at one item of a session."""
+    t = read_keyed(spark, path, session_id=session_id).where(F.col("item_in_session") == item_in_session)
+    return t.select("artist_name", "song_title", "duration")
+
+
+def songs_of_session(spark: SparkSession, path: str, user_id: int, session_id: int) -> DataFrame:
+    """The songs of one user's session in play order, with the user's name."""
+    t = read_keyed(spark, path, session_id=session_id).where(F.col("user_id") == user_id)
+    return t.select("item_in_session", "artist_name", "song_title", "first_name", "last_name").orderBy("item_in_session")
+
+
+def listeners_of(spark: SparkSession, path: str, title: str) -> DataFrame:
+    """Every user who listened to a song title."""
+    return read_keyed(spark, path, song_title=title).select("user_id", "artist_name", "first_name", "last_name")
+
+
+def session_item_table(spark: SparkSession, root: str) -> DataFrame:
+    """Serving table for songs by session and item, stored and read again."""
+    return read_keyed(spark, store_session_items(_lines(spark, root), work_path(spark, "session-item")))
+
+
+def user_session_table(spark: SparkSession, root: str) -> DataFrame:
+    """Serving table for a user's session in order, stored and read again."""
+    return read_keyed(spark, store_user_sessions(_lines(spark, root), work_path(spark, "user-session")))
 
 
 def song_listeners_table(spark: SparkSession, root: str) -> DataFrame:
-    """Serving table keyed (song_title, (artist_name, user_id))."""
-    t = song_listener_rows(_lines(spark, root))
-    return store_bucketed(
-        spark, t, "song_listeners", ["song_title"], ["song_title", "artist_name", "user_id"]
-    )
+    """Serving table for the listeners of a song, stored and read again."""
+    return read_keyed(spark, store_song_listeners(_lines(spark, root), work_path(spark, "song-listeners")))
+
+
+def _matching(table: DataFrame, **keys) -> DataFrame:
+    """The rows that hold every given key; None leaves a key open."""
+    for column, value in keys.items():
+        if value is not None:
+            table = table.where(F.col(column) == value)
+    return table
 
 
 def session_item_lookup(
     spark: SparkSession, root: str, session_id: int | None = None, item_in_session: int | None = None
 ) -> DataFrame:
-    """Artist, title and length at one (session, item).
-
-    Keys that are given hold; the rest default to the smallest key among what they leave.
-    """
-    t = session_item_table(spark, root)
-    if session_id is not None:
-        t = t.where(F.col("session_id") == session_id)
-    if item_in_session is not None:
-        t = t.where(F.col("item_in_session") == item_in_session)
+    """The song at one item of a session; keys not given default to the smallest among what the others leave."""
+    path = store_session_items(_lines(spark, root), work_path(spark, "session-item"))
     if session_id is None or item_in_session is None:
-        t = t.orderBy("session_id", "item_in_session").limit(1)
-    return t.select("artist_name", "song_title", "duration")
+        left = _matching(read_keyed(spark, path), session_id=session_id, item_in_session=item_in_session)
+        least = left.agg(F.min(F.struct("session_id", "item_in_session")).alias("k")).first().k
+        session_id, item_in_session = least or (None, None)
+    return song_at(spark, path, session_id, item_in_session)
 
 
 def user_session_lookup(
     spark: SparkSession, root: str, user_id: int | None = None, session_id: int | None = None
 ) -> DataFrame:
-    """A user's session in item order with the user's name.
-
-    Keys that are given hold; the rest default to the longest session among what they leave.
-    """
-    t = user_session_table(spark, root)
-    if user_id is not None:
-        t = t.where(F.col("user_id") == user_id)
-    if session_id is not None:
-        t = t.where(F.col("session_id") == session_id)
+    """One user's session in play order; keys not given default to the longest session among what the others leave."""
+    path = store_user_sessions(_lines(spark, root), work_path(spark, "user-session"))
     if user_id is None or session_id is None:
-        pick = (
-            t.groupBy("user_id", "session_id").agg(F.count(F.lit(1)).alias("_n"))
-            .orderBy(F.desc("_n"), "user_id", "session_id").limit(1)
-            .select(F.col("user_id").alias("_u"), F.col("session_id").alias("_s"))
-        )
-        t = t.join(pick, (t["user_id"] == pick["_u"]) & (t["session_id"] == pick["_s"]), "left_semi")
-    return t.select("item_in_session", "artist_name", "song_title", "first_name", "last_name").orderBy(
-        "item_in_session"
-    )
+        left = _matching(read_keyed(spark, path), user_id=user_id, session_id=session_id)
+        longest = left.groupBy("user_id", "session_id").count().orderBy(F.desc("count"), "user_id", "session_id").first()
+        user_id, session_id = longest[:2] if longest else (None, None)
+    return songs_of_session(spark, path, user_id, session_id)
 
 
 def song_listeners_lookup(spark: SparkSession, root: str, title: str | None = None) -> DataFrame:
-    """Every listener of a song title; default: the title with most distinct listeners."""
-    t = song_listeners_table(spark, root)
+    """The listeners of a song title, by default the one that most users heard; ties by smallest title."""
+    path = store_song_listeners(_lines(spark, root), work_path(spark, "song-listeners"))
     if title is None:
-        pick = (
-            t.groupBy("song_title").agg(F.count_distinct("user_id").alias("_n"))
-            .orderBy(F.desc("_n"), "song_title").limit(1)
-            .select(F.col("song_title").alias("_t"))
-        )
-        hit = t.join(pick, t["song_title"] == pick["_t"], "left_semi")
-    else:
-        hit = t.where(F.col("song_title") == title)
-    return hit.select("user_id", "artist_name", "first_name", "last_name")
-
-
-def merge_event_csv(spark: SparkSession, csv_root: str, out_path: str) -> DataFrame:
+        heard = read_keyed(spark, path).groupBy("song_title").agg(F.count_distinct("user_id").alias("n"))
+        most = heard.orderBy(F.desc("n"), "song_title").first()
+        title = most.song_title if most else None
+    return listeners_of(spark, path, title)
+
+
+def merge_event_csv(spark: SparkSession, csv_root: str, out_path: str) -> int:
     """Merge every daily CSV file below ``csv_root`` into one quoted CSV of play rows.
 
-    Returns the exported file read back (its count is the exported row count).
+    Returns the number of rows that the exported file holds.
     """
     rows = scan_csv(spark, csv_root, schemas.EVENT_CSV)
     text = rows.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in MERGE_COLUMNS])
-    plays = text.where(F.col("artist") != "")
-    write_quoted_csv(plays, out_path, single_file=True)
-    back = spark.read.options(header=True, escape='"', quote='"').schema(
-        ", ".join(f"`{c}` string" for c in MERGE_COLUMNS)
-    ).csv(out_path)
+    write_quoted_csv(text.where(F.col("artist") != ""), out_path, single_file=True)
+    return read_event_csv(spark, out_path).count()
+
+
+def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a merged CSV, every field as text."""
+    schema = ", ".join(f"`{c}` string" for c in MERGE_COLUMNS)
+    back = spark.read.options(header=True, escape='"', quote='"').schema(schema).csv(path)
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in MERGE_COLUMNS])
