@@ -6,8 +6,9 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from tributary.llm import decontaminate, language, line_dedup, main_text, packing, quality, simhash, token_files
+from tributary.llm import decontaminate, language, line_dedup, main_text, packing, quality, simhash, token_files, tokens
 from tributary.llm.components import connected_components
 from tributary.llm.preferences import preference_pairs
 from tributary.llm.tokens import StretchEncoder, tokenizer_path
@@ -32,9 +33,20 @@ def words(n, seed):
 def test_remembered_stretches_give_the_ids_of_the_whole_text(name, keep):
     e = StretchEncoder(tokenizer_path(name), keep)
     r = random.Random(1)
-    texts = ODD + ["".join(r.choices(["a", "Bc", " ", " ", "\n", ",", "'s", "1", "é"], k=30)) for _ in range(500)]
+    plain = Tokenizer.from_file(tokenizer_path(name))
+    marks = [t.content for t in plain.get_added_tokens_decoder().values()]
+    texts = ODD + [f"a{m} b {m}c  {m}" for m in marks] + ["".join(r.choices(["a", "Bc", " ", " ", "\n", ",", "'s", "1", "é"], k=30)) for _ in range(500)]
     for text, ids in zip(texts, e.encode(texts)):
-        assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == e.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == plain.encode(text or "", add_special_tokens=False).ids
+
+
+def test_stretches_met_again_are_kept(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED", 50)
+    e = StretchEncoder(tokenizer_path("byte_bpe_50k.json"), True)
+    texts = [f"often {words(9, k)} often" for k in range(60)]
+    for text in texts:
+        assert e.encode([text])[0] == struct.pack(f"<{len(i := e.tokenizer.encode(text).ids)}I", *i)
+        assert len(e.known) + len(e.earlier) <= 130 and " often" in e.known
 
 
 def test_token_files_round_trip(spark, tmp_path):
@@ -42,9 +54,9 @@ def test_token_files_round_trip(spark, tmp_path):
     path = tokenizer_path("byte_bpe_50k.json")
     shards = token_files.write_token_files(docs, f"file://{tmp_path}/ids", path)
     got = {r.doc_id: r for r in token_files.read_token_files(spark, shards).collect()}
-    encoder, start = StretchEncoder(path, True), 0
+    plain, start = Tokenizer.from_file(path), 0
     for doc_id, text in sorted((r.doc_id, r.text) for r in docs.collect()):
-        ids = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        ids = plain.encode(text or "", add_special_tokens=False).ids + [0]
         assert tuple(got[doc_id]) == (doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
         start += len(ids)
     shard = token_files.Shard(shards[0]["path"])

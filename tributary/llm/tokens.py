@@ -2,7 +2,8 @@
 
 Most words of a corpus repeat, and the vocabularies used here never merge
 across a single space, so each stretch between spaces is encoded once per
-Python worker and remembered. The ids are those of encoding the whole text.
+Python worker and remembered. The ids are those of encoding the whole text; a text
+that holds one of the tokenizer's own markers, such as an end mark, is encoded whole.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from array import array
 from functools import lru_cache
 
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 500_000
 
 
 class StretchEncoder:
@@ -26,9 +27,10 @@ class StretchEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.markers = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.keep_space = keep_space
         self.known: dict[str, bytes | None] = {}
+        self.earlier: dict[str, bytes | None] = {}  # known before; those met again are kept
 
     def _stretches(self, text: str) -> list[str]:
         if self.keep_space:
@@ -43,14 +45,17 @@ class StretchEncoder:
         texts = [t or "" for t in texts]
         split = [self._stretches(t) for t in texts]
         if len(self.known) > MAX_REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
+            self.known, self.earlier = {}, self.known
+        new = set().union(*split).difference(self.known)
+        again = new.intersection(self.earlier)
+        self.known.update((stretch, self.earlier[stretch]) for stretch in again)
+        new = list(new - again)
         for stretch, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[stretch] = None if self._splits_a_run(stretch) else array("I", found.ids).tobytes()
         out = []
         for text, parts in zip(texts, split):
             ids = [self.known[p] for p in parts]
-            if None in ids or (self.keep_space and "\0" in text):
+            if None in ids or (self.keep_space and "\0" in text) or any(m in text for m in self.markers):
                 whole = self.tokenizer.encode(text, add_special_tokens=False).ids
                 out.append(array("I", whole).tobytes())
             else:
