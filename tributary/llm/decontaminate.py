@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.llm.components import stored
 from tributary.session import shared_root
 from tributary.sources.tables import read_table
 
@@ -70,7 +71,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     and no hits; an empty benchmark hits nothing; wholly repeated rows each get
     the same figures. Other columns of either table are ignored.
     """
-    found = hits(docs, items, size)
+    found = stored(hits(docs, items, size))  # read twice below; documents are searched once
     key = ["doc_id", "text_hash"]
     places = found.select(*key, F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("word")).distinct()
     words = places.groupBy(*key).agg(F.count("*").alias("n_hit"))
