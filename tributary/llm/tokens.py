@@ -12,7 +12,7 @@ import os
 from array import array
 from functools import lru_cache
 
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 600_000
 
 
 class StretchEncoder:
@@ -30,7 +30,6 @@ class StretchEncoder:
         self.markers = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.keep_space = keep_space
         self.known: dict[str, bytes | None] = {}
-        self.earlier: dict[str, bytes | None] = {}  # known before; those met again are kept
 
     def _stretches(self, text: str) -> list[str]:
         if self.keep_space:
@@ -45,11 +44,8 @@ class StretchEncoder:
         texts = [t or "" for t in texts]
         split = [self._stretches(t) for t in texts]
         if len(self.known) > MAX_REMEMBERED:
-            self.known, self.earlier = {}, self.known
-        new = set().union(*split).difference(self.known)
-        again = new.intersection(self.earlier)
-        self.known.update((stretch, self.earlier[stretch]) for stretch in again)
-        new = list(new - again)
+            self.known.clear()
+        new = list(set().union(*split).difference(self.known))
         for stretch, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[stretch] = None if self._splits_a_run(stretch) else array("I", found.ids).tobytes()
         out = []
