@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +42,20 @@ def shared_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path below the shared root for one job's tables."""
     return f"{shared_root(spark)}/tributary/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside, an action's shuffle files are deleted as soon as the action ends.
+
+    Otherwise they stay until the JVM collects garbage, so a job of many steps
+    holds the files of all of them. For steps that store their results; a
+    DataFrame used again after its action computes its shuffles anew.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
