@@ -162,6 +162,12 @@ def test_lines_keep_their_first_occurrence(spark):
     assert line_dedup.without_repeated_lines(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_columns_of_documents_may_have_any_name(spark):
+    docs = docs_of(spark, ["a b c", "a b c"]).selectExpr("*", "1 as drops", "2 as at", "3 as text_hash", "4 as doc", "5 as n_removed")
+    got = line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(*r[:2], *r[4:]) for r in got] == [(0, "a b c", 1, 2, 3, 4, 0), (1, "", 1, 2, 3, 4, 1)]
+
+
 def test_similar_lines_share_a_key():
     r = random.Random(6)
     levels = np.random.default_rng(6).integers(0, 99, line_dedup.WORD_BUCKETS).astype(np.uint8)
@@ -245,6 +251,25 @@ def test_main_text_by_markup_and_by_neighbour(spark):
     }
 
 
+def test_articles_in_sidebars_go_and_telling_ids_stay():
+    teaser = "<article><p>Teaser</p></article>"
+    text = '<article><h2 id="share">Market share</h2><p id="related-work">Work</p><div id="share">Tweet</div></article>'
+    for html in (
+        f"<aside>{teaser}{teaser}</aside>{text}", f"{text}<aside><div>{teaser}</div></aside>", f"<aside>{teaser}</aside>{text}<aside>{teaser}</aside>",
+        f"<nav>never closed{text}<footer><nav>x</nav></footer>", f"<form>{text}</form>",
+    ):
+        assert main_text.blocks(html)[0] == ["Market share", "Work"], html
+
+
+def test_pages_cut_off_by_a_partition_border_still_meet_their_neighbour(spark):
+    page = "<body><div>Site {0}</div><p>own {1}</p><div>All rights</div>"
+    rows = [(k, f"http://h{k // 2}/{k % 2}", page.format(k // 2, k)) for k in range(40)]
+    pages = spark.createDataFrame(rows + rows[:1], "page_id long, url string, html string")
+    got = main_text.main_text(pages).collect()
+    assert sorted((r.page_id, r.text) for r in got if r.page_id > 1) == [(k, f"own {k}") for k in range(2, 40)]
+    assert len(got) == 41 and main_text.main_text(pages.limit(0)).count() == 0
+
+
 def test_only_pages_of_larger_hosts_look_beyond_their_partition(spark):
     made = spark.createDataFrame([(k, f"host{k}", k < 50) for k in range(60)], "page_id long, host string, alone boolean")
     pages = made.select("host").unionAll(made.where("page_id in (7, 55)").select("host"))

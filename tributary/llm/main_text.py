@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.session import shared_root
+from tributary.session import shared_root, short_lived_shuffles
 from tributary.sources.tables import read_table
 
 MARKUP = re.compile(
@@ -25,13 +25,25 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 APART = frozenset("nav aside form button select footer header menu dialog".split())
 MAIN = frozenset(("article", "main"))
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+HOLDS_NO_ARTICLE = frozenset("nav aside footer menu dialog".split())  # a form may hold the whole page
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre li dt dd td th figcaption".split())  # their ids name what the text is about
+NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 CHROME = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|comments?|respond|disqus|sidebar|notice|cookies?|consent|newsletter"
     r"|subscribe|menu|nav|navbar|navigation|breadcrumbs?|footer|share|sharing|social|related|popup|modal)(?:$|[\s_-])", re.I,
 )
 
 
+def encloses(name: str, html: str, at: int) -> bool:
+    """Whether the open element ``name`` ends after the article that begins before ``at``.
+
+    If its next tag after the article opens another one, or there is none, it was never closed.
+    """
+    end = re.compile(r"</(?:article|main)\b", re.I).search(html, at)
+    tag = end and re.compile(rf"<(/?){name}\b", re.I).search(html, end.end())
+    return bool(tag and tag[1])
+
+
 def blocks(html: str | None) -> tuple[list[str], list[str]]:
     """Text blocks of a page in order: those inside its article, and those outside of any known element.
 
@@ -42,7 +54,7 @@ def blocks(html: str | None) -> tuple[list[str], list[str]]:
     outside: list[str] = []
     text: list[str] = []
     main = depth = at = 0
-    apart = ""
+    apart, sealed = "", False
 
     def flush() -> None:
         block = " ".join(unescape("".join(text)).split())
@@ -59,7 +71,10 @@ def blocks(html: str | None) -> tuple[list[str], list[str]]:
         if not name:
             continue
         if apart:
-            if name in MAIN and not close and not main:
+            if name in MAIN and not close and not main and not sealed:
+                sealed = apart in HOLDS_NO_ARTICLE and encloses(apart, html, at)
+                if sealed:
+                    continue
                 apart = ""
             elif name in MAIN and close and main:
                 apart = ""
@@ -73,14 +88,14 @@ def blocks(html: str | None) -> tuple[list[str], list[str]]:
             text.append(" ")
             continue
         named = not close and name not in VOID and name not in ("html", "body", *MAIN) and m[4] and any(
-            CHROME.search(x.strip("\"'")) for x in NAMED.findall(m[4])
+            CHROME.search(x.strip("\"'")) for kind, x in NAMED.findall(m[4]) if not (main and name in PROSE and kind.lower() == "id")
         )
         if name not in INLINE or named:
             flush()
         if name in MAIN:
             main = max(0, main + (-1 if close else 1))
         elif not close and (named or (name in APART and not (main and name == "header"))):
-            apart, depth = name, 1
+            apart, depth, sealed = name, 1, False
     if not apart:
         text.append(html[at:])
     flush()
@@ -138,6 +153,25 @@ def main_text(pages: DataFrame) -> DataFrame:
     rows stay. Other columns are ignored.
     """
     shared_root(pages.sparkSession)
+    with short_lived_shuffles(pages.sparkSession):
+        parsed = parsed_pages(pages).checkpoint()
+        # Articles are finished; only lines outside of them are compared, so only these are moved.
+        made = differenced(parsed.drop("text")).checkpoint()
+        alone = cut_off(made, parsed).select("row").checkpoint()
+    rest = parsed.select("row", "host", F.struct("path", "page_id", "row").alias("place"), "others")
+    mine = rest.join(F.broadcast(alone), "row").select("row", "host", F.col("place").alias("own_place"), F.col("others").alias("own"))
+    near = rest.drop("row").join(F.broadcast(mine), "host").where("place != own_place").groupBy("row").agg(
+        F.first("own").alias("own"),
+        F.coalesce(F.expr("max_by(others, place) filter (where place < own_place)"), F.expr("min_by(others, place) filter (where place > own_place)")).alias("near"),
+    )
+    cut = F.udf(lambda own, near: "\n".join(own_lines(own, near)), "string")
+    late = near.select("row", cut("own", "near").alias("cut"))
+    others = made.join(F.broadcast(late), "row", "left").select("page_id", "url", F.coalesce("cut", "text").alias("text"))
+    return parsed.where("not bare").select("page_id", "url", "text").unionAll(others)
+
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """(page_id, url, host, path, text, others, bare, row) per page: its article, the lines outside, whether only these exist, and a number."""
 
     def parse(batches):
         for batch in batches:
@@ -145,12 +179,17 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 *(batch[c] for c in ("page_id", "url", "host", "path")),
                 pa.array(["\n".join(f[0]) for f in found], pa.string()), pa.array([f[1] for f in found], pa.list_(pa.string())),
-            ], names=["page_id", "url", "host", "path", "text", "others"])
+                pa.array([bool(f[1]) and not f[0] for f in found]),
+            ], names=["page_id", "url", "host", "path", "text", "others", "bare"])
+
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][\w+.-]*://)?([^/?#]*)([^?#]*)", k) for k in (1, 2))
+    keyed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.lower(host).alias("host"), path.alias("path"), "html")
+    parsed = keyed.mapInArrow(parse, "page_id long, url string, host string, path string, text string, others array<string>, bare boolean")
+    return parsed.withColumn("row", F.monotonically_increasing_id())
 
-    address = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][\w+.-]*://)?([^/?#]*)([^?#]*)", 1)
-    path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][\w+.-]*://)?([^/?#]*)([^?#]*)", 2)
-    keyed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.lower(address).alias("host"), path.alias("path"), "html")
-    parsed = keyed.mapInArrow(parse, "page_id long, url string, host string, path string, text string, others array<string>").checkpoint()
+
+def differenced(pages: DataFrame) -> DataFrame:
+    """(row, page_id, url, host, text, alone) per page without an article; ``alone``: no neighbour in its partition."""
 
     def difference(batches):
         """Rows come by host and path: each is held until its successor is known."""
@@ -158,40 +197,30 @@ def main_text(pages: DataFrame) -> DataFrame:
 
         def out(row, after):
             near = [x for x in (before, after) if x and x["host"] == row["host"]]
-            text = row["text"] or "\n".join(own_lines(row["others"], near[0]["others"] if near else None))
-            return {"page_id": row["page_id"], "url": row["url"], "host": row["host"], "text": text, "alone": not near and not row["text"] and bool(row["others"])}
+            text = "\n".join(own_lines(row["others"], near[0]["others"] if near else None))
+            return {**{k: row[k] for k in ("row", "page_id", "url", "host")}, "text": text, "alone": not near}
 
         for batch in batches:
             done = []
             for row in batch.to_pylist():
                 if held:
-                    done.append(out(held, row))
+                    if held["bare"]:
+                        done.append(out(held, row))
                     before = held
                 held = row
             yield pa.RecordBatch.from_pylist(done, RESULT)
-        if held:
+        if held and held["bare"]:
             yield pa.RecordBatch.from_pylist([out(held, None)], RESULT)
 
-    sorted_pages = parsed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    made = sorted_pages.mapInArrow(difference, "page_id long, url string, host string, text string, alone boolean").checkpoint()
-    alone = cut_off(made, parsed).select(F.col("page_id").alias("id"), F.col("url").alias("own_url")).checkpoint()
-    rest = parsed.select("host", "path", "page_id", "others", "url")
-    mine = rest.join(F.broadcast(alone), F.col("page_id").eqNullSafe(F.col("id")) & F.col("url").eqNullSafe(F.col("own_url")))
-    mine = mine.select("host", F.struct("path", "page_id").alias("place"), "id", "own_url", F.col("others").alias("own"))
-    place = F.struct("path", "page_id")
-    near = rest.join(F.broadcast(mine), "host").where(place != F.col("place")).groupBy("id", "own_url").agg(
-        F.first("own").alias("own"), F.coalesce(
-            F.max_by("others", F.when(place < F.col("place"), place)), F.min_by("others", F.when(place > F.col("place"), place))
-        ).alias("near"),
+    place = ("host", "path", "page_id", "row")
+    return pages.repartitionByRange(*place).sortWithinPartitions(*place).mapInArrow(
+        difference, "row long, page_id long, url string, host string, text string, alone boolean"
     )
-    cut = F.udf(lambda own, near: "\n".join(own_lines(own, near)), "string")
-    late = near.select("id", "own_url", cut("own", "near").alias("cut"))
-    return made.join(
-        F.broadcast(late), F.col("page_id").eqNullSafe(F.col("id")) & F.col("url").eqNullSafe(F.col("own_url")), "left"
-    ).select("page_id", "url", F.coalesce("cut", "text").alias("text"))
 
 
-RESULT = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("text", pa.string()), ("alone", pa.bool_())])
+RESULT = pa.schema([
+    ("row", pa.int64()), ("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("text", pa.string()), ("alone", pa.bool_()),
+])
 
 
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
