@@ -77,6 +77,14 @@ def test_packing_fills_sequences_without_gaps_or_overlaps(spark):
     assert packing.pack(pieces.limit(0), capacity=100).count() == 0
 
 
+def test_packing_keeps_columns_of_any_name(spark):
+    pieces = spark.range(30).selectExpr("id as doc_id", "0 as piece", "id % 7 + 1 as length", "id as shift", "-id as at", "2 as salt", "3 as rank", "4 as offset")
+    got = packing.pack(pieces, 10).collect()
+    assert all((r.shift, r["at"], r.salt, r.rank) == (r.doc_id, -r.doc_id, 2, 3) for r in got)
+    assert len(got) == 30 and len({(r.sequence_id, r.offset) for r in got}) == 30
+    assert packing.pack(pieces.select("doc_id", "piece", "length").limit(0)).count() == 0
+
+
 def test_fingerprint_groups_match_all_pairs(spark):
     r = random.Random(3)
     fps = {r.getrandbits(64) for _ in range(200)}
@@ -302,6 +310,12 @@ def test_vectors_match_all_pairs(spark):
     assert all(got[k].n_links == 0 and got[k].component_id == k and got[k].kept for k, _ in odd)
 
 
+def test_repeated_vector_rows_link_with_each_other(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert sorted(tuple(r) for r in near_vectors(rows).collect()) == [(1, 1, 1, True), (1, 1, 1, True), (2, 0, 2, True)]
+    assert near_vectors(rows.limit(0)).count() == 0
+
+
 def test_rare_links_are_found_though_each_vector_finds_itself():
     class Nearsighted(Graph):
         def search(self, queries, beam, *rest):

@@ -70,15 +70,16 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add sequence_id and offset to ``pieces`` (doc_id, piece, length from 1 to ``capacity``, any others).
 
     Ties are broken by doc_id and piece; repeated rows are packed as often as
-    they come. Columns named rank, salt, sequence_id or offset are replaced.
+    they come. Columns named sequence_id or offset are replaced.
     """
     spark = pieces.sparkSession
     shared_root(spark)
     # A length may hold most rows: ranks are counted within salted parts of a run, then shifted.
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.drop("rank", "sequence_id", "offset").withColumn(
-        "salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)).cast("int")
-    ).checkpoint()
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    keys = ["doc_id", "piece", "length"]
+    others = F.struct(*(c for c in columns if c not in keys)).alias("others")  # so that none clashes with a column made here
+    pieces = pieces.select(*keys, others, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)).cast("int").alias("salt")).checkpoint()
     parts = pieces.groupBy("length", "salt").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     shifts = parts.select("length", "salt", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shift"))
@@ -103,8 +104,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             out[0, mine], out[1, mine] = sequences[k] + ranks[mine] - firsts[k], offsets[k]
         return pd.DataFrame({"sequence_id": out[0], "offset": out[1]})
 
-    columns = [c for c in pieces.columns if c != "salt"]
-    return ranked.withColumn("at", place("length", "rank")).select(*columns, "at.sequence_id", "at.offset")
+    return ranked.withColumn("at", place("length", "rank")).select(
+        *(c if c in keys else F.col("others")[c].alias(c) for c in columns), "at.sequence_id", "at.offset"
+    )
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
