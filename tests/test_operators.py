@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.operators.dedupe import distinct_except
-from tributary.operators.keys import dense_ids
+from tributary.operators.keys import dense_ids, stored_ids
 from tributary.operators.match import catalogue_index, match_plays
 from tributary.operators.merge import merge_into, read_merged
 from tributary.operators.quality import Check, ChecksFailed, assert_checks, key_duplicates, null_counts, run_checks
@@ -133,3 +133,18 @@ def test_append_reads_only_touched_partitions_and_knows_null_ones(spark, tmp_pat
     assert "PartitionFilters: [(month" in plan
     assert [r.k for r in found.collect()] == [2]
     assert in_partitions_of(stored, rows.where("false"), ["month"]).count() == 0
+
+
+def test_stored_rows_are_numbered_in_place(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(5000).selectExpr("id * 7 as v", "repeat('x', 50) as text").repartition(5).write.option("parquet.block.size", 4096).parquet(path)
+    spark.range(0).selectExpr("id as v", "'' as text").write.mode("append").parquet(path)
+    table = spark.read.parquet(path)
+    first = {r.id: r.v for r in stored_ids(table, start=3).collect()}
+    assert sorted(first) == list(range(3, 5003)) and len(set(first.values())) == 5000
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")  # now several tasks read each file
+    try:
+        assert {r.id: r.v for r in stored_ids(spark.read.parquet(path), start=3).collect()} == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from tributary.plans import catalogue, fights, lake, loads, pages, reports, warehouse
+from tributary.plans import audience, catalogue, fights, lake, loads, pages, reports, warehouse
 
 CASES = [
     (lake, n) for n in [
@@ -38,6 +38,11 @@ CASES = [
         "fight_locations_dimension", "fight_time_dimension", "stance_matchup_results",
         "weight_class_summary", "referee_workload", "fighter_age_at_fight", "weight_class_physique",
         "fighter_career_stats", "fighter_rate_stats", "fight_methods_by_year", "fights_by_country", "dq_foreign_key_orphans",
+        "fighter_form_before_fight",
+    ]
+] + [
+    (audience, n) for n in [
+        "artist_rights_value", "upgrade_funnel", "peak_concurrent_streams", "play_song_corrections",
     ]
 ] + [
     (catalogue, n) for n in ["artist_attribute_conflicts", "song_version_conflicts"]

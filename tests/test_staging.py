@@ -8,6 +8,7 @@ from tests.compare import rows_of_spark
 from tributary import schemas
 from tributary.plans import loads, warehouse
 from tributary.session import work_path
+from tributary.sources.csv_lines import number_lines
 
 
 def expected_row(fields):
@@ -40,6 +41,25 @@ def test_staged_csv_takes_separator_and_header_lines_and_replaces_rows(spark):
         assert {(r.artist, r.auth, r.userid) for r in found} == {(None, 'a;"b"', 7)}
 
 
+def test_header_lines_are_skipped_in_files_that_several_tasks_read(spark, tmp_path):
+    row = ",".join(["x"] * 16 + ["{}"])  # made-up fields, the last a user id
+    for name, rows in (("a", 300), ("b", 1), ("c", 0)):
+        body = [row.format(k) for k in range(rows)]
+        (tmp_path / f"{name}.csv").write_text("\n".join(["title", *["header" * 300] * 2, *body]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # the header alone spans several parts
+    try:
+        lines = number_lines(spark, str(tmp_path), work_path(spark, "test-lines")).collect()
+        staged = spark.read.parquet(warehouse.stage_csv_files(spark, str(tmp_path), work_path(spark, "test-csv"), header_lines=3))
+        ids = sorted(r.userid for r in staged.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name in "abc":
+        text = (tmp_path / f"{name}.csv").read_text().splitlines()
+        assert sorted((r.line_no, r.line) for r in lines if r.file_name.endswith(f"/{name}.csv")) == list(enumerate(text))
+    assert ids == sorted([*range(300), 0])
+
+
 def test_scheduled_load_matches_whole_lengths_and_appends(spark, tmp_path):
     (tmp_path / "log").mkdir()
     (tmp_path / "songs").mkdir()

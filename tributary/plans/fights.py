@@ -16,6 +16,7 @@ from tributary.functions import measures as M
 from tributary.functions.common import date_parts
 from tributary.operators.quality import fk_orphans
 from tributary.operators.sinks import read_back, write_parquet
+from tributary.plans.ratings import bout_sides
 from tributary.session import use_utc, work_path
 from tributary.sources.json_tree import scan_json_array, scan_json_records
 from tributary.sources.tables import read_table
@@ -574,3 +575,55 @@ SELECT regexp_extract(profile_url, '([^/]*)$', 1) AS fighter_id, bouts, minutes,
        hit / minutes AS landed_per_min, taken / minutes AS absorbed_per_min, 1 - taken / nullif(faced, 0) AS strike_defence,
        15 * down / minutes AS takedowns_per_15, 1 - fell / nullif(shot, 0) AS takedown_defence
 FROM t JOIN c USING (profile_url)"""
+
+
+def fighter_form_before_fight(spark: SparkSession, root: str) -> DataFrame:
+    """What each fighter brought into every bout: record, winning streak, layoff, striking accuracy.
+
+    Only bouts on earlier dates count, so a row never changes once its day has passed and
+    can train a forecast. One pass in date order per fighter, no bout is paired with another.
+    """
+    strikes = F.col("head").isNotNull()
+    sides = bout_sides(
+        _rounds(spark, root),
+        F.sum(F.when(strikes, M.landed("sig_str"))).alias("hit"), F.sum(F.when(strikes, M.attempted("sig_str"))).alias("tried"),
+    )
+    career = Window.partitionBy("fighter_id").orderBy("day")
+    before = career.rangeBetween(Window.unboundedPreceding, -1)
+    won = F.count_if(F.col("result") == "W")
+    # Wins up to and including the day of the last bout that was not won.
+    wins_then = F.max(F.when(F.col("result") != "W", F.col("wins_by_day"))).over(before)
+    return sides.withColumn("wins_by_day", won.over(career)).select(
+        M.last_segment("fight_url").alias("fight_id"), "fighter_id", "opponent_id",
+        F.date_from_unix_date("day").alias("fight_date"), "result",
+        F.count("*").over(before).alias("bouts_before"), won.over(before).alias("wins_before"),
+        F.count_if(F.col("result") == "L").over(before).alias("losses_before"),
+        (won.over(before) - F.coalesce(wins_then, F.lit(0))).alias("win_streak"),
+        (F.col("day") - F.max("day").over(before)).alias("days_since_last"),
+        (F.sum("hit").over(before) / F.nullif(F.sum("tried").over(before), F.lit(0))).alias("strike_accuracy"),
+    )
+
+
+FIGHTER_FORM_BEFORE_FIGHT_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT *, {_FIGHT_DATE} AS day, {_LAST.format("profile_url")} AS me FROM fight_rounds
+), ok AS (
+  SELECT fight_url FROM r GROUP BY 1
+  HAVING count(DISTINCT day) = 1 AND count(day) = count(*) AND count(DISTINCT me) = 2 AND count(me) = count(*)
+     AND count(DISTINCT (me, result)) = 2
+), s AS (
+  SELECT fight_url, me, any_value(day) AS day, any_value(result) AS result,
+         sum(TRY_CAST(string_split(sig_str, ' of ')[1] AS INTEGER)) FILTER (WHERE head IS NOT NULL) AS hit,
+         sum(TRY_CAST(string_split(sig_str, ' of ')[2] AS INTEGER)) FILTER (WHERE head IS NOT NULL) AS tried
+  FROM r SEMI JOIN ok USING (fight_url) GROUP BY ALL
+), past AS (
+  SELECT a.fight_url, a.me, b.day, b.result, b.hit, b.tried FROM s a JOIN s b ON a.me = b.me AND b.day < a.day
+), lost AS (SELECT fight_url, me, max(day) AS day FROM past WHERE result <> 'W' GROUP BY ALL)
+SELECT {_LAST.format("s.fight_url")} AS fight_id, s.me AS fighter_id, any_value(o.me) AS opponent_id, s.day AS fight_date, s.result,
+       count(p.day) AS bouts_before, count(p.day) FILTER (WHERE p.result = 'W') AS wins_before,
+       count(p.day) FILTER (WHERE p.result = 'L') AS losses_before,
+       count(p.day) FILTER (WHERE p.result = 'W' AND (l.day IS NULL OR p.day > l.day)) AS win_streak,
+       CAST(s.day - max(p.day) AS INTEGER) AS days_since_last, sum(p.hit) / nullif(sum(p.tried), 0) AS strike_accuracy
+FROM s JOIN s o ON o.fight_url = s.fight_url AND o.me <> s.me
+LEFT JOIN past p ON p.fight_url = s.fight_url AND p.me = s.me LEFT JOIN lost l ON l.fight_url = s.fight_url AND l.me = s.me
+GROUP BY s.fight_url, s.me, s.day, s.result"""

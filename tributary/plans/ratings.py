@@ -9,7 +9,7 @@ number of passes hardly depends on the number of dates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions import measures as M
@@ -21,26 +21,42 @@ SETTLED = 1e-9
 PASSES_PER_JOB = 4
 
 
-def counted_sides(records: DataFrame) -> DataFrame:
-    """(fight_url, fighter_id, day, score) for both fighters of every bout that counts.
+def bout_sides(records: DataFrame, *figures: Column) -> DataFrame:
+    """(fight_url, fighter_id, opponent_id, day, result, *figures) for both fighters of every clear bout.
 
-    A bout counts if all its records give one date and exactly two fighters, each with one
-    result, a win and a loss or two draws. ``score`` is 1, 0.5 or 0.
+    A bout is clear if all its records give one date and exactly two fighters, each with one
+    result. ``figures`` are aggregates over a fighter's records of the bout.
     """
     day = F.unix_date(M.long_date("date"))
     sides = records.where("fight_url is not null").groupBy("fight_url", M.last_segment("profile_url").alias("fighter_id")).agg(
         F.min(day).alias("day"), F.max(day).alias("last_day"), F.bool_and(day.isNotNull()).alias("dated"),
         F.min("result").alias("result"), F.max("result").alias("other_result"), F.bool_and(F.col("result").isNotNull()).alias("known"),
+        *figures,
     )
     bout = Window.partitionBy("fight_url")
     single = F.col("known") & (F.col("result") == F.col("other_result")) & F.col("fighter_id").isNotNull()
-    results = F.concat(F.min("result").over(bout), F.max("result").over(bout))
-    counts = (
+    clear = (
         (F.count("*").over(bout) == 2) & F.bool_and(single & F.col("dated")).over(bout)
-        & (F.min("day").over(bout) == F.max("last_day").over(bout)) & results.isin("LW", "DD")
+        & (F.min("day").over(bout) == F.max("last_day").over(bout))
+    )
+    first, second = F.min("fighter_id").over(bout), F.max("fighter_id").over(bout)
+    opponent = F.when(F.col("fighter_id") == first, second).otherwise(first)
+    return sides.withColumn("clear", clear).withColumn("opponent_id", opponent).where("clear").drop(
+        "clear", "last_day", "dated", "other_result", "known"
     )
+
+
+def counted_sides(records: DataFrame) -> DataFrame:
+    """(fight_url, fighter_id, day, score) for both fighters of every clear bout that was won or drawn.
+
+    ``score`` is 1, 0.5 or 0.
+    """
+    bout = Window.partitionBy("fight_url")
+    results = F.concat(F.min("result").over(bout), F.max("result").over(bout))
     score = F.when(F.col("result") == "W", 1.0).when(F.col("result") == "D", 0.5).otherwise(0.0)
-    return sides.withColumn("counts", counts).where("counts").select("fight_url", "fighter_id", "day", score.alias("score"))
+    return bout_sides(records).withColumn("results", results).where(F.col("results").isin("LW", "DD")).select(
+        "fight_url", "fighter_id", "day", score.alias("score")
+    )
 
 
 def with_gains(sides: DataFrame) -> DataFrame:

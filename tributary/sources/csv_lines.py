@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,27 @@ def parse_csv_lines(
     return parsed.select(*keep, *[F.coalesce(F.col(f"_r.`{f}`"), F.lit("")).alias(f) for f in fields])
 
 
+def number_lines(spark: SparkSession, root: str, path: str, pattern: str = "*.csv") -> DataFrame:
+    """Every line of the text files below ``root``: file_name, line_no (from 0 in each file), line.
+
+    Several tasks may read one file, and none knows how many lines lie before its part. So
+    each line is stored below ``path``, a new folder, with its part and its order there; the
+    lines of earlier parts are counted from that copy, which no lost executor can change.
+    """
+    text = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).text(root)
+    text.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
+    ).write.parquet(path)
+    lines = spark.read.parquet(path)
+    parts = lines.groupBy("file_name", "part").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")
+    return lines.join(parts.select("file_name", "part", shift.alias("shift")), ["file_name", "part"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line"
+    )
+
+
 def scan_csv(
     spark: SparkSession,
     root: str,
