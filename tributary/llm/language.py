@@ -170,7 +170,7 @@ class Scorer:
         for token in tokens.difference(self.at):
             k = self.at[token] = len(self.at)
             word = letters(token)
-            if word:
+            if word and self.languages:
                 by_length[len(word)].append((k, word))
         while len(self.rows) < len(self.at):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
