@@ -342,5 +342,13 @@ def test_preferences_render_the_shared_turns_once(spark):
     got = {r.pair_id: r for r in preference_pairs(turns.unionAll(turns)).collect()}
     assert got[1].prompt == "<|system|>\ns<|end|>\n<|user|>\nq<|end|>\n" and got[1].prompt_turns == 2
     assert [tuple(s) for s in got[1].chosen] == [("<|assistant|>\ngood<|end|>\n", True)]
+def test_links_of_a_dense_cluster_come_in_bounded_parts():
+    n = 1000
+    x = np.random.default_rng(9).normal(size=(n, 16)) * 0.01 + 1
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    sizes = [len(q) for q, _ in Graph.build(x).link_parts(x, np.arange(n), 0.9)]
+    assert sum(sizes) == n * (n - 1) and max(sizes) <= 64 * n
+
+
     assert [s.trained for s in got[1].rejected] == [True, False]
     assert got[2].prompt_turns == 0 and got[2].rejected == []
