@@ -8,6 +8,7 @@ from tests.test_loads import _planned_files
 from tributary import schemas
 from tributary.operators.keyed import read_keyed, store_keyed
 from tributary.operators.quality import Check, run_checks
+from tributary.operators.sinks import write_parquet
 from tributary.plans import lake, loads, serving, warehouse
 from tributary.session import work_path
 
@@ -137,3 +138,24 @@ def test_merged_csv_counts_its_rows(spark, tmp_path):
     (folder / "2024-03-01-events.csv").write_text("\n".join([",".join(schemas.EVENT_CSV_FIELDS), line('"A, ""b"""'), line(""), line("C")]) + "\n")
     assert serving.merge_event_csv(spark, str(tmp_path / "in"), f"file://{tmp_path}/out") == 2
     assert sorted(r.artist for r in serving.read_event_csv(spark, f"file://{tmp_path}/out").collect()) == ['A, "b"', "C"]
+
+
+def test_each_pair_of_the_artist_name_join_appears_once(spark, tmp_path):
+    log = spark.createDataFrame(
+        [(a, "NextSong", i, 1, 1000, "7", f) for a, i, f in [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "x"), ("c", 1, "x"), (None, 1, "x")]],
+        "artist string, page string, itemInSession int, sessionId long, ts long, userId string, src_file string",
+    ).selectExpr("*", "'free' as level", "cast(null as string) as location", "'agent' as userAgent")
+    log.write.parquet(f"{tmp_path}/log_events.parquet")
+    songs = [("s1", "r1", "a"), ("s1", "r1", "b"), ("s2", "r1", "a"), ("s3", "r2", "c"), ("s3", "r2", "c"), ("s4", "r3", None), ("s5", "r4", "d")]
+    spark.createDataFrame(songs, "song_id string, artist_id string, artist_name string").write.parquet(f"{tmp_path}/song_meta.parquet")
+    got = lake.songplays_artist_name_join(spark, f"{tmp_path}")
+    assert sorted(r.song_id for r in got.collect()) == ["s1", "s2", "s3"]
+    assert got._jdf.queryExecution().optimizedPlan().nodeName() == "Union"  # most of the fan-out is final as joined
+
+
+def test_small_folders_are_dealt_among_tasks(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id", "id % 20 as folder")
+    path = write_parquet(rows, f"{tmp_path}/many", ["folder"], many_folders=True)
+    files = spark.read.parquet(path).selectExpr("folder", "_metadata.file_name as file").distinct().collect()
+    assert len(files) == 20 and len({r.file.split("-")[1] for r in files}) > 3
+    assert spark.read.parquet(path).distinct().count() == 60
