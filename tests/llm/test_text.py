@@ -176,6 +176,15 @@ def test_columns_of_documents_may_have_any_name(spark):
     assert [(*r[:2], *r[4:]) for r in got] == [(0, "a b c", 1, 2, 3, 4, 0), (1, "", 1, 2, 3, 4, 1)]
 
 
+def test_words_of_every_text_are_counted(spark):
+    counts = np.zeros(line_dedup.WORD_BUCKETS)
+    texts = [f"{words(3, k)} {words(1, k % 5)}" for k in range(200)]
+    for word in " ".join(texts).split():
+        counts[zlib.crc32(word.encode()) % len(counts)] += 20
+    docs = docs_of(spark, texts * 20)
+    assert (line_dedup.word_levels(docs) == line_dedup.log_levels(counts).astype(np.uint8)).all()
+
+
 def test_similar_lines_share_a_key():
     r = random.Random(6)
     levels = np.random.default_rng(6).integers(0, 99, line_dedup.WORD_BUCKETS).astype(np.uint8)

@@ -60,22 +60,26 @@ def edits(length: float, similarity: float) -> int:
 
 
 def word_levels(docs: DataFrame) -> np.ndarray:
-    """How common words are, on a log scale, by hash bucket; counted in a sixteenth of the texts.
-
-    The levels only order words, so an estimate costs speed at most, not results.
+    """How common words are, on a log scale, by hash bucket; counted over all texts.
     """
 
     def count(batches):
-        sums = np.zeros(WORD_BUCKETS, np.int64)
+        sums, found = np.zeros(WORD_BUCKETS, np.int64), []
+
+        def add():
+            sums[:] += np.bincount(np.array(found, np.int64) % WORD_BUCKETS, minlength=WORD_BUCKETS)
+            found.clear()
+
         for batch in batches:
             for text in batch["text"]:
-                found = np.fromiter(map(zlib.crc32, chain.from_iterable(normalised_lines(text.as_py()))), np.int64)
-                np.add.at(sums, found % WORD_BUCKETS, 1)
+                found += map(zlib.crc32, chain.from_iterable(normalised_lines(text.as_py())))
+                if len(found) > WORD_BUCKETS:
+                    add()
+            add()
         some = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[some])], names=["bucket", "n"])
 
-    some = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0)
-    counts = some.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     levels = np.zeros(WORD_BUCKETS, np.uint8)
     levels[counts["bucket"].to_numpy()] = log_levels(counts["n"].to_numpy())
     return levels
