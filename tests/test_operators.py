@@ -148,3 +148,11 @@ def test_stored_rows_are_numbered_in_place(spark, tmp_path):
         assert {r.id: r.v for r in stored_ids(spark.read.parquet(path), start=3).collect()} == first
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_log_rows_are_compared_after_their_shuffle_only(spark):
+    rows = spark.createDataFrame([(1, None, "a"), (1, None, "b"), (2, "x", "a")], "n int, t string, src_file string")
+    once = distinct_except(rows, ["src_file"])
+    assert sorted(r.n for r in once.collect()) == [1, 2]
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]  # no task holds the rows of its files

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 def distinct_except(df: DataFrame, ignore: Iterable[str]) -> DataFrame:
     """Rows equal in every column but ``ignore`` count once (NULLs compare equal).
 
-    One shuffle on the compared columns with map-side partial dedupe; the kept
+    One shuffle on the compared columns. Copies are few, so nothing is compared before it:
+    a task would hold all different rows of its part of the files in memory. The kept
     row's ignored columns come from any one of the copies.
     """
     skip = set(ignore)
-    return df.dropDuplicates([c for c in df.columns if c not in skip])
+    compared = [c for c in df.columns if c not in skip]
+    return df.repartition(*compared).dropDuplicates(compared)
