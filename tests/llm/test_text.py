@@ -3,6 +3,8 @@
 import random
 import struct
 import zlib
+from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from tributary.llm.preferences import preference_pairs
 from tributary.llm.tokens import StretchEncoder, tokenizer_path
 from tributary.llm.vector_dedup import near_vectors
 from tributary.llm.vector_graph import Graph
+from tributary.session import shared_root
 
 DOCS = "doc_id long, text string, score string, extra int"
 # Made up for the tests: white-space runs, zero bytes, marker strings, long words.
@@ -225,6 +228,35 @@ def test_variants_of_one_line_form_one_group(spark):
     assert kept == [0, 60]
 
 
+def test_lines_sharing_a_passage_are_told_apart_by_their_own_words(spark):
+    r, passage = random.Random(8), words(6, 5)
+    lines = [f"{passage} {words(14, 500 + k)}".split() for k in range(200)]
+    for line in lines[:20]:  # similar ones among them
+        near = line.copy()
+        for at in r.sample(range(20), 4):
+            near[at] = words(1, r.random())
+        lines.append(near)
+    letters = line_dedup.letter_per_word([[w.encode() for w in line] for line in lines])
+    got = line_dedup.told_apart(spark.createDataFrame(list(enumerate(letters)), "hash long, line string"), 0.8).orderBy("hash").collect()
+
+    def compared(x, y):
+        return not set(x.words).isdisjoint(y.words) and sum(((a ^ b) % (1 << 64)).bit_count() for a, b in zip(x[2:], y[2:])) <= 8
+
+    assert all(compared(got[k], got[200 + k]) for k in range(20))
+    assert sum(compared(x, y) for x, y in combinations(got[:200], 2)) < 20  # of 19,900
+
+    texts = [" ".join(line) for line in lines]
+    kept = [g.doc_id for g in line_dedup.without_repeated_lines(docs_of(spark, texts)).where("text != ''").collect()]
+    assert sorted(kept) == list(range(200))
+
+
+def test_line_dedup_leaves_no_working_tables(spark):
+    folder = Path(shared_root(spark)) / "tributary"
+    before = set(folder.glob("*"))
+    line_dedup.without_repeated_lines(docs_of(spark, [words(30, k % 3) for k in range(9)])).collect()
+    assert {p.name.split("-")[0] for p in set(folder.glob("*")) - before} == {"components"}
+
+
 def test_quality_and_language_on_held_out_rows(spark, root):
     labels = spark.read.parquet(f"{root}/labels.parquet")
     scored = quality.document_quality(spark, root).join(labels, "doc_id").where("held_out")

@@ -13,7 +13,9 @@ grouped by connected components, and every group keeps its first occurrence in
 
 Thousands of variants of one line may share a key. They are compared with a few
 hubs of their key first; only lines that this leaves in different groups are then
-compared with each other.
+compared with each other. Where many are left, they share a passage but are mostly
+not similar, so only those that share one of their rarest words too are compared:
+of the k + 1 rarest words of lines that k edits part, one is always common.
 """
 
 import zlib
@@ -28,13 +30,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tributary.llm.components import connected_components, stored
-from tributary.session import shared_root, short_lived_shuffles
+from tributary.session import passing_tables, shared_root, short_lived_shuffles
 from tributary.sources.tables import read_table
 
 SHORT = 20
 BANDS, BAND_ROWS = 24, 4
 WORD_BUCKETS = 1 << 18
 HUBS = 4
+CROWD = 32  # lines left under one key; more are told apart by a further word
+LETTERS, FIRST_LETTER = 50_000, 0x0800
+MAX_SEEN = 500_000  # lines that a task remembers
 MAX_BROADCAST_LINES = 2_000_000  # hashes of 8 bytes; more are joined by shuffling
 PLAIN = bytes(c if chr(c).isalnum() or c == 10 or c > 127 else 32 for c in range(256))
 
@@ -139,29 +144,43 @@ def signed_hash(words: list[bytes]) -> int:
 
 
 def keyed_lines(docs: DataFrame, similarity: float) -> DataFrame:
-    """(doc_id, text_hash, at, hash, bands, pairs) per line with a word; the last two hold its keys."""
+    """(doc_id, text_hash, at, hash, size, bands, pairs) per line with a word.
+
+    The last two hold its keys; they are null where the same task gave them for an equal line before.
+    """
     levels = word_levels(docs)
 
     def make(batches):
+        seen = set()
         for batch in batches:
             for k in range(0, len(batch), 256):
                 part = batch.slice(k, 256)
                 found = [(row, at, words) for row, text in enumerate(part["text"]) for at, words in enumerate(normalised_lines(text.as_py())) if words]
                 for low in range(0, len(found), 65_536):
                     rows, ats, lines = zip(*found[low : low + 65_536])
+                    hashes = [signed_hash(words) for words in lines]
+                    fresh, places = [], []
+                    for h, words in zip(hashes, lines):
+                        places.append(None if h in seen else len(fresh))
+                        if h not in seen:
+                            seen.add(h)
+                            fresh.append(words)
+                    if len(seen) > MAX_SEEN:
+                        seen.clear()
                     yield pa.RecordBatch.from_arrays([
                         part["doc_id"].take(pa.array(rows)), part["text_hash"].take(pa.array(rows)), pa.array(ats, pa.int32()),
-                        pa.array(map(signed_hash, lines), pa.int64()), *line_keys(lines, levels, similarity),
-                    ], names=["doc_id", "text_hash", "at", "hash", "bands", "pairs"])
+                        pa.array(hashes, pa.int64()), pa.array(map(len, lines), pa.int32()),
+                        *(keys.take(pa.array(places, pa.int32())) for keys in line_keys(fresh, levels, similarity)),
+                    ], names=["doc_id", "text_hash", "at", "hash", "size", "bands", "pairs"])
 
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    return keyed.mapInArrow(make, "doc_id long, text_hash long, at int, hash long, bands array<int>, pairs array<int>")
+    return keyed.mapInArrow(make, "doc_id long, text_hash long, at int, hash long, size int, bands array<int>, pairs array<int>")
 
 
 def letter_per_word(lines: list[list[bytes]]) -> list[str]:
     """Lines with each word as one character, so edit distance counts words."""
     ends = np.cumsum([0, *map(len, lines)])
-    codes = np.fromiter(map(zlib.crc32, chain.from_iterable(lines)), np.uint32, ends[-1]) % 20_000 + 0x4E00
+    codes = np.fromiter(map(zlib.crc32, chain.from_iterable(lines)), np.uint32, ends[-1]) % LETTERS + FIRST_LETTER
     text = codes.astype("<u2").tobytes().decode("utf-16-le")
     return [text[a:b] for a, b in zip(ends, ends[1:])]
 
@@ -182,65 +201,107 @@ def line_texts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(make, "hash long, line string")
 
 
-def small(rows: DataFrame) -> DataFrame:
+def word_bits(words: np.ndarray) -> np.ndarray:
+    """4 x 64 bits; each tells whether the words that fall on it are odd in number. One edit changes two at most."""
+    at = mixed(words.astype(np.uint64) + np.uint64(1)) % np.uint64(256)
+    odd = np.bincount(at.astype(np.int64), minlength=256) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def told_apart(texts: DataFrame, similarity: float) -> DataFrame:
+    """(hash, words, b0, b1, b2, b3) of lines.
+
+    ``words`` are so many of a line's rarest words that similar lines have one in common; the rest are its word_bits.
+    """
+    counts = np.zeros(FIRST_LETTER + LETTERS, np.int64)
+    for letter, n in texts.select(F.explode(F.split("line", "")).alias("letter")).where("letter != ''").groupBy("letter").count().toLocalIterator():
+        counts[ord(letter)] = n
+
+    def make(batches):
+        for batch in batches:
+            rare, bits = [], []
+            for line in batch["line"].to_pylist():
+                words = np.frombuffer(line.encode("utf-16-le"), "<u2")
+                bits.append(word_bits(words))
+                words = np.unique(words)
+                rare.append(words[np.argsort(counts[words], kind="stable")][: edits(len(line) / similarity, similarity) + 1].astype(np.int32))
+            if bits:
+                yield pa.RecordBatch.from_arrays(
+                    [batch["hash"], pa.array(rare, pa.list_(pa.int32())), *map(pa.array, np.array(bits).T.copy())], names=["hash", "words", "b0", "b1", "b2", "b3"]
+                )
+
+    return texts.select("hash", "line").mapInArrow(make, "hash long, words array<int>, b0 long, b1 long, b2 long, b3 long")
+
+
+def small(rows: DataFrame, folder: str) -> DataFrame:
     """``rows`` stored, and marked for broadcast if they are counted to be few enough."""
-    rows = stored(rows)
+    rows = stored(rows, folder)
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_LINES else rows
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): hashes of distinct lines that share a key and are similar by edit distance.
+def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """(hash, component): the groups of distinct lines that share a key and are similar by edit distance.
 
-    Links between lines that other links already join are left out.
+    Working tables go below ``folder``.
     """
-    blocks = lines.where("size(bands) + size(pairs) > 0").groupBy("hash").agg(F.first("bands").alias("bands"), F.first("pairs").alias("pairs")).checkpoint()
-    blocks = blocks.select("hash", F.size("bands").alias("n_bands"), F.posexplode(F.concat("bands", "pairs")).alias("k", "key"))
+    blocks = lines.select("hash", "size", F.size("bands").alias("n_bands"), F.posexplode(F.concat("bands", "pairs")).alias("k", "key"))
     # The band's number stands above its 32 bits; pairs have none.
-    blocks = blocks.select("hash", (F.col("key").cast("long") + F.when(F.col("k") < F.col("n_bands"), (F.col("k") + 1) * F.lit(2**33)).otherwise(0)).alias("block"))
-    shared = blocks.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select("block")
-    members = stored(blocks.join(small(shared), "block", "left_semi"))
-    hubs = members.groupBy("block").agg(*(F.min(F.xxhash64("hash", F.lit(k))).alias(f"h{k}") for k in range(HUBS)))
-    is_hub = reduce(or_, (F.xxhash64("hash", F.lit(k)) == F.col(f"h{k}") for k in range(HUBS)))
-    members = stored(members.join(hubs, "block").select("hash", "block", is_hub.alias("hub")))
-    ends = small(members.select("hash").distinct())
-    texts = stored(line_texts(docs).join(ends, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line")))
+    block = F.col("key").cast("long") + F.when(F.col("k") < F.col("n_bands"), (F.col("k") + 1) * F.lit(2**33)).otherwise(0)
+    blocks = blocks.select("hash", "size", block.alias("block"))
+    # 32 bits tell the lines of a key apart; they need half the room of the whole hash.
+    shared = blocks.groupBy("block").agg(F.min(F.hash("hash")).alias("low"), F.max(F.hash("hash")).alias("high")).where("low < high").select("block")
+    members = stored(blocks.join(small(shared, folder), "block", "left_semi").distinct(), folder)
+    ends = small(members.select("hash").distinct(), folder)
+    texts = stored(line_texts(docs).join(ends, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line")), folder)
+
+    def allowed(x: str, y: str) -> str:
+        return f"cast({1 - similarity}D * greatest({x}, {y}) + 1e-9D as int)"
 
     def alike(pairs: DataFrame) -> DataFrame:
-        allowed = f"cast({1 - similarity} * greatest(length(x), length(y)) + 1e-9 as int)"
-        return (
-            pairs.distinct().join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-            .where(f"abs(length(x) - length(y)) <= {allowed}")
-            .where(f"levenshtein(x, y, {allowed}) >= 0").select("a", "b")
-        )
+        pairs = pairs.distinct().join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+        return pairs.where(f"levenshtein(x, y, {allowed('length(x)', 'length(y)')}) >= 0").drop("x", "y")
 
-    left = members.where("hub").select(F.col("hash").alias("a"), "block")
-    spokes = alike(left.join(members.withColumnRenamed("hash", "b"), "block").where("a != b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    )).checkpoint()
-    joined = connected_components(spokes).withColumnRenamed("id", "hash")
-    members = members.join(joined, "hash", "left").select("hash", "block", F.coalesce("component", "hash").alias("part"))
-    apart = members.groupBy("block").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    members = stored(members.join(apart, "block", "left_semi").select("hash", "block", "part"))
-    rest = members.toDF("a", "block", "p").join(members.toDF("b", "block", "q"), "block").where("p < q")
-    return spokes.unionAll(alike(rest.select("a", "b")))
+    close = f"abs(m - n) <= {allowed('m', 'n')}"
+    hubs = members.groupBy("block").agg(*(F.min(F.xxhash64("hash", F.lit(k))).alias(f"h{k}") for k in range(HUBS)))
+    is_hub = reduce(or_, (F.xxhash64("hash", F.lit(k)) == F.col(f"h{k}") for k in range(HUBS)))
+    hubs = members.join(hubs, "block").where(is_hub).select(F.col("hash").alias("a"), F.col("size").alias("m"), "block")
+    spokes = hubs.join(members.select(F.col("hash").alias("b"), F.col("size").alias("n"), "block"), "block").where(f"a != b and {close}")
+    parts = connected_components(alike(spokes.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))))
+    parts = parts.select(F.col("id").alias("hash"), F.col("component").alias("part"))
+
+    members = members.join(parts, "hash", "left").select("hash", "size", "block", F.coalesce("part", "hash").alias("part"))
+    apart = members.groupBy("block").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("left")).where("low < high")
+    members = stored(members.join(apart.select("block", "left"), "block"), folder)
+    marks = stored(told_apart(stored(texts.join(members.select("hash").distinct(), "hash", "left_semi"), folder), similarity), folder)
+    word = F.explode(F.when(F.col("left") > CROWD, F.col("words")).otherwise(F.array(F.lit(0)))).alias("word")
+    members = stored(members.join(marks, "hash").select("block", word, "hash", "part", "size", "b0", "b1", "b2", "b3"), folder)
+    rest = members.toDF("block", "word", "a", "p", "m", "c0", "c1", "c2", "c3").join(
+        members.toDF("block", "word", "b", "q", "n", "d0", "d1", "d2", "d3"), ["block", "word"]
+    )
+    odd = " + ".join(f"bit_count(c{k} ^ d{k})" for k in range(4))
+    rest = alike(rest.where(f"p < q and {close} and {odd} <= 2 * {allowed('m', 'n')}").select("a", "b", "p", "q"))
+    merged = connected_components(rest.select(F.col("p").alias("a"), F.col("q").alias("b"))).toDF("part", "component")
+    return parts.join(merged, "part", "left").select("hash", F.coalesce("component", "part").alias("component")).unionAll(
+        merged.join(parts, merged["part"] == parts["hash"], "left_anti").select("part", "component")
+    )
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, text_hash, at): the lines to drop, all but the first of each group."""
     shared_root(docs.sparkSession)
-    with short_lived_shuffles(docs.sparkSession):
-        lines = stored(keyed_lines(docs, similarity))
-        groups = connected_components(similar_lines(docs, lines, similarity))
-    place = F.struct("doc_id", "text_hash", "at")
-    # Occurrences are summed up per line first, so a line in a third of all documents moves as few rows.
-    by_line = lines.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("kept"))
-    by_line = by_line.join(groups.withColumnRenamed("id", "hash"), "hash", "left")
-    grouped = by_line.where("component is not null")
-    firsts = grouped.groupBy("component").agg(F.min("kept").alias("kept"))
-    drop = by_line.where("component is null and n > 1").select("hash", "kept").unionAll(
-        grouped.select("hash", "component").join(firsts, "component").select("hash", "kept")
-    )
-    return lines.select("hash", place.alias("place")).join(drop, "hash").where("not place <=> kept").select("place.*")
+    with short_lived_shuffles(docs.sparkSession), passing_tables(docs.sparkSession) as folder:
+        lines = stored(keyed_lines(docs, similarity), folder)
+        groups = stored(similar_lines(docs, lines, similarity, folder), folder)
+        place = F.struct("doc_id", "text_hash", "at")
+        # Occurrences are summed up per line first, so a line in a third of all documents moves as few rows.
+        by_line = lines.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("kept"))
+        by_line = stored(by_line.join(groups, "hash", "left").where("component is not null or n > 1"), folder)
+        grouped = by_line.where("component is not null")
+        firsts = grouped.groupBy("component").agg(F.min("kept").alias("kept"))
+        drop = by_line.where("component is null").select("hash", "kept").unionAll(
+            grouped.select("hash", "component").join(firsts, "component").select("hash", "kept")
+        )
+        return stored(lines.select("hash", place.alias("place")).join(drop, "hash").where("not place <=> kept").select("place.*"))
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
