@@ -62,3 +62,17 @@ def test_one_fighter_in_every_bout_and_bouts_that_do_not_count(spark):
     table = spark.createDataFrame(rows, RECORD)
     assert_replayed(ratings.ratings(table).collect(), [r.asDict() for r in table.collect()])
     assert ratings.ratings(table.limit(0)).count() == 0
+
+
+def test_a_long_career_needs_few_passes(spark, monkeypatch):
+    frame, stored = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **k: stored.append(1) or checkpoint(self, *a, **k))
+    day = lambda k: (dt.date(1990, 1, 1) + dt.timedelta(k)).strftime("%B %d, %Y")
+    rows = []
+    for k in range(1200):
+        won = k % 3 > 0
+        rows += [(f"f/{k}", "p/champion", day(k), "W" if won else "L"), (f"f/{k}", f"p/{k % 400}", day(k), "L" if won else "W")]
+    table = spark.createDataFrame(rows, RECORD)
+    assert_replayed(ratings.ratings(table).collect(), [r.asDict() for r in table.collect()])
+    assert len(stored) <= 6

@@ -1,10 +1,10 @@
 """Elo ratings of fighters, carried through every bout in date order.
 
 A rating depends on all earlier dates of both fighters. Instead of one Spark step
-per date, all bouts are rated at once from assumed ratings, the gains are summed along
-each fighter's dates, and the sums are the next assumption. Errors shrink with every
-pass, as a rating error moves a bout's gain by less than a twentieth of it, so the
-number of passes hardly depends on the number of dates.
+per date, all careers are rated at once: each fighter is carried through all own bouts
+against assumed ratings of the opponents, and the results are the next assumption. As
+own earlier bouts are never assumed, errors shrink with every pass however long a career
+is, and the number of passes hardly grows with the number of dates or bouts.
 """
 
 from __future__ import annotations
@@ -59,27 +59,49 @@ def counted_sides(records: DataFrame) -> DataFrame:
     )
 
 
-def with_gains(sides: DataFrame) -> DataFrame:
-    """``gain`` of each side of a bout, from the ``before`` ratings of both."""
+def gain(before: Column, rival: Column, score: Column) -> Column:
+    """What a fighter rated ``before`` gains by a bout with one rated ``rival``."""
+    return STEP * (score - 1 / (1 + F.pow(F.lit(10.0), (rival - before) / SPREAD)))
+
+
+def with_rivals(sides: DataFrame) -> DataFrame:
+    """``rival`` of each side of a bout: the other side's ``before``."""
     bout = Window.partitionBy("fight_url").orderBy("fighter_id")
-    rival = F.coalesce(F.lag("before").over(bout), F.lead("before").over(bout))
-    expected = 1 / (1 + F.pow(F.lit(10.0), (rival - F.col("before")) / SPREAD))
-    return sides.withColumn("gain", STEP * (F.col("score") - expected))
+    return sides.withColumn("rival", F.coalesce(F.lag("before").over(bout), F.lead("before").over(bout)))
+
+
+def ratings_before(bouts: Column) -> Column:
+    """The rating held before each of one fighter's ``bouts``, which are in date order and name each ``rival``'s."""
+    start = F.struct(
+        F.lit(None).cast("int").alias("day"), F.lit(START).alias("before"), F.lit(START).alias("after"),
+        F.array().cast("array<double>").alias("befores"),
+    )
+
+    def fight(held: Column, bout: Column) -> Column:
+        before = F.when(held["day"].eqNullSafe(bout["day"]), held["before"]).otherwise(held["after"])
+        return F.struct(
+            bout["day"].alias("day"), before.alias("before"),
+            (held["after"] + gain(before, bout["rival"], bout["score"])).alias("after"),
+            F.concat(held["befores"], F.array(before)).alias("befores"),
+        )
+
+    return F.aggregate(bouts, start, fight, lambda held: held["befores"])
 
 
 def rated_sides(sides: DataFrame) -> DataFrame:
     """``sides`` with the rating ``before`` and the ``gain`` of each bout, once passes change nothing any more."""
     shared_root(sides.sparkSession)
-    earlier = Window.partitionBy("fighter_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    sides = with_gains(sides.withColumn("before", F.lit(START)))
+    sides = with_rivals(sides.withColumn("before", F.lit(START)))
+    bout = F.struct("day", "fight_url", "score", "rival", F.col("before").alias("assumed"))
     while True:
         for _ in range(PASSES_PER_JOB):
-            before = F.lit(START) + F.coalesce(F.sum("gain").over(earlier), F.lit(0.0))
-            sides = with_gains(sides.withColumn("assumed", F.col("before")).withColumn("before", before))
+            careers = sides.groupBy("fighter_id").agg(F.sort_array(F.collect_list(bout)).alias("bout"))
+            rated = careers.withColumn("before", ratings_before(F.col("bout")))
+            sides = with_rivals(rated.select("fighter_id", F.inline(F.arrays_zip("bout", "before"))).select("fighter_id", "bout.*", "before"))
         sides = sides.checkpoint()
         moved = sides.agg(F.max(F.abs(F.col("before") - F.col("assumed")))).first()[0]
         if moved is None or moved < SETTLED:
-            return sides.drop("assumed")
+            return sides.withColumn("gain", gain(F.col("before"), F.col("rival"), F.col("score"))).drop("assumed", "rival")
 
 
 def ratings(records: DataFrame) -> DataFrame:
