@@ -1,5 +1,7 @@
 """Staging, gates, reports, previews and keyed lookups against independent statements."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,3 +161,15 @@ def test_small_folders_are_dealt_among_tasks(spark, tmp_path):
     files = spark.read.parquet(path).selectExpr("folder", "_metadata.file_name as file").distinct().collect()
     assert len(files) == 20 and len({r.file.split("-")[1] for r in files}) > 3
     assert spark.read.parquet(path).distinct().count() == 60
+
+
+def test_many_folders_hold_the_rows_and_names_that_spark_writes(spark, tmp_path):
+    rows = [(1, "a b", "x"), (1, "a b", "x2"), (2, "a/b:é%", "y"), (2, None, "z"), (2, "", "z"), (None, "q", None)]
+    df = spark.createDataFrame(rows, "year int, name string, v string")
+    df.write.partitionBy("year", "name").parquet(f"{tmp_path}/plain")
+    for _ in range(2):  # the second write replaces the first
+        write_parquet(df, f"{tmp_path}/many", ["year", "name"], many_folders=True)
+    plain, many = ((sorted(map(str, spark.read.parquet(p).collect())), sorted(f[len(p):] for f, _, _ in os.walk(p))) for p in (f"{tmp_path}/plain", f"{tmp_path}/many"))
+    assert many == plain
+    assert os.path.exists(f"{tmp_path}/many/_SUCCESS")
+    assert not list(tmp_path.glob("many/*/*/.*.crc"))  # written without Hadoop's process for each file
