@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.session import shared_root
+from tributary.session import stored
 
 PART = "_part"
 LEAST_BUCKETS = 8
@@ -32,8 +32,7 @@ def store_colocated(
     share of rows, so fewer than four keys a bucket have more than one part and are
     broadcast to both tables. A null key is spread like any other.
     """
-    shared_root(spark)
-    fact = fact.checkpoint()  # counted first, then written
+    fact = stored(fact, "counted")  # counted first, then written
     total = fact.count()
     buckets = max(LEAST_BUCKETS, math.ceil(total / rows_per_bucket))
     share = max(1.0, total / buckets / PARTS_PER_BUCKET)

@@ -368,22 +368,25 @@ FROM m GROUP BY ALL"""
 
 
 def songplay_match_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Per month: plays, exact catalogue matches, matches on rounded lengths, match rate."""
+    """Per month: plays, exact catalogue matches, matches on rounded lengths, match rate.
+
+    A song's plays of one month are counted before they are matched, so a frequent song is one row.
+    """
     log = _log(spark, root)
     songs = read_table(spark, root, "song_meta")
-    p = plays(log)
+    p = plays(log).groupBy(
+        F.year("start_time").alias("year"), F.month("start_time").alias("month"), "song", "artist", "length"
+    ).agg(F.count(F.lit(1)).alias("_plays"))
     exact = catalogue_index(songs).select("_m_title", "_m_artist", "_m_length", F.lit(True).alias("_hit"))
     m = match_plays(p, exact).withColumnRenamed("_hit", "_exact")
     rounded = catalogue_index(songs, round_duration=True).select(
         "_m_title", "_m_artist", "_m_length", F.lit(True).alias("_hit")
     )
     m = match_plays(m, rounded, round_length=True)
-    return m.groupBy(
-        F.year("start_time").alias("year"), F.month("start_time").alias("month")
-    ).agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.count("_exact").alias("matched"),
-        F.count("_hit").alias("rounded"),
+    return m.groupBy("year", "month").agg(
+        F.sum("_plays").alias("plays"),
+        F.sum(F.when(F.col("_exact"), F.col("_plays")).otherwise(0)).alias("matched"),
+        F.sum(F.when(F.col("_hit"), F.col("_plays")).otherwise(0)).alias("rounded"),
     ).withColumn("match_rate", F.col("matched") / F.col("plays"))
 
 
