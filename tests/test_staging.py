@@ -9,6 +9,7 @@ from tributary import schemas
 from tributary.plans import loads, warehouse
 from tributary.session import work_path
 from tributary.sources.csv_lines import number_lines
+from tributary.sources.json_tree import stage_json_paths
 
 
 def expected_row(fields):
@@ -76,6 +77,24 @@ def test_scheduled_load_matches_whole_lengths_and_appends(spark, tmp_path):
         assert {r.playid for r in found} == {hashlib.md5(b"72024-03-01 09:05:00").hexdigest()}
 
 
+def test_json_paths_parse_a_line_once_and_keep_odd_lines(spark, tmp_path):
+    lines = [  # made up for this test, some broken on purpose
+        '{"id": " 7", "at": 12, "name": "a \\"b\\"", "in": {"id": 3}}', '{"id": null, "at": "x", "name": ""}', '{"other": 1}', "",
+        '{"id": "1", "at":', '{"id": "8", "at": 5, "name": "cut \\ud83d"}', '{"id": [1, 2], "at": 1.50, "name": true}', '[{"id": 1}]',
+    ]
+    (tmp_path / "a.json").write_text("\n".join(lines) + "\n")
+    paths = [("$.id", "user", "string"), ("$.at", "at", "int"), ("$.name", "name", "string"), ("$.in.id", "inner", "int"), ("$.id", "id", "string")]
+    staged = stage_json_paths(spark, str(tmp_path), paths)
+    nothing = (None,) * 5
+    assert [tuple(r) for r in staged.collect()] == [
+        (" 7", 12, 'a "b"', 3, " 7"), (None, None, "", None, None), nothing, nothing,
+        nothing, ("8", 5, None, None, "8"), ("[1,2]", None, "true", None, "[1,2]"), nothing,
+    ]
+    assert "Generate json_tuple(value" in staged._jdf.queryExecution().executedPlan().toString()
+    deep = stage_json_paths(spark, str(tmp_path), [("$.in.id", "inner", "int")]).collect()
+    assert [r.inner for r in deep] == [3] + [None] * 7
+
+
 def test_song_files_loaded_again_change_nothing(spark):
     columns = "src_file string, song_id string, title string, artist_id string, artist_name string, duration double"
     files = spark.createDataFrame([("b", "S", "late", "A", "late", 2.0), ("a", "S", "first", "A", "first", 1.0)], columns)
