@@ -31,6 +31,19 @@ def test_incremental_load_survives_a_stop(spark, root, con):
     assert spark.read.parquet(ledger).count() == spark.read.parquet(ledger).select("src_file").distinct().count()
 
 
+def test_idempotent_append_looks_up_no_stored_play_again(spark, root, monkeypatch):
+    match, looked_up = loads.match_plays, []
+
+    def counting(new, index):
+        looked_up.append(new.count())
+        return match(new, index)
+
+    monkeypatch.setattr(loads, "match_plays", counting)
+    rows = loads.songplays_idempotent_append(spark, root).count()
+    plays = read_table(spark, root, "log_events").where("page = 'NextSong'").count()
+    assert rows <= sum(looked_up) <= plays and looked_up[2] == 0
+
+
 def test_idempotent_append_one_row_per_key(spark, root, con):
     df = loads.songplays_idempotent_append(spark, root)
     want = con.execute(

@@ -90,6 +90,21 @@ def test_append_new_keys_twice(spark):
     assert spark.read.parquet(path).count() == 2
 
 
+def test_append_completes_rows_with_new_keys_only(spark):
+    path = work_path(spark, "append-complete-test")
+    rows = spark.createDataFrame([(1, None), (1, None), (None, 1), (None, 1), (None, None), (2, 2)], "a int, b int")
+    seen = []
+
+    def complete(new):
+        seen.append(sorted(map(tuple, new.collect()), key=str))
+        return new.withColumn("c", F.lit("x"))
+
+    for batch, added in ((rows.where("false"), 0), (rows.where("a = 1"), 1), (rows, 3), (rows, 0), (rows.where("false"), 0)):
+        assert append_new_keys(spark, batch, path, ["a", "b"], complete=complete) == added
+    assert seen == [[], [(1, None)] * 2, [(2, 2), (None, 1), (None, 1), (None, None)], [], []]
+    assert {(r.a, r.b, r.c) for r in spark.read.parquet(path).collect()} == {(1, None, "x"), (None, 1, "x"), (None, None, "x"), (2, 2, "x")}
+
+
 def test_load_dimension_modes(spark):
     path = work_path(spark, "dim-test")
     df = spark.createDataFrame([(1,), (2,)], "k int")

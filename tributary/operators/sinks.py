@@ -9,13 +9,13 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import and_, or_
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -172,21 +172,23 @@ def in_partitions_of(table: DataFrame, batch: DataFrame, columns: Sequence[str])
 
 def append_new_keys(
     spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str],
-    partition_by: Sequence[str] = (),
+    partition_by: Sequence[str] = (), complete: Callable[[DataFrame], DataFrame] = lambda new: new,
 ) -> int:
     """Append only rows whose key is not yet in the table at ``path``.
 
-    The batch is reduced to one row per key, then anti-joined with the stored
-    keys; reloading an overlapping batch appends nothing twice. Returns the
-    number of appended rows. With ``partition_by``, which must follow from the
-    key, only the partitions that the batch touches are read.
+    The batch is anti-joined with the stored keys and the rest is reduced to one row
+    per key; reloading an overlapping batch appends nothing twice. ``complete`` adds
+    to rows with new keys what only they need, such as lookups in other tables. Returns
+    the number of appended rows. With ``partition_by``, which must follow from the key,
+    only the partitions that the batch touches are read.
     """
-    new = stored(batch.dropDuplicates(list(key)), "batch")
     if path_exists(spark, path):
-        known = in_partitions_of(spark.read.parquet(path), new, partition_by).select(*key)
-        # Fixed before appending: the anti join reads the same table.
-        new = stored(new.join(known, reduce(and_, (new[k].eqNullSafe(known[k]) for k in key)), "left_anti"), "new")
-    n = new.count()
+        known = in_partitions_of(spark.read.parquet(path), batch, partition_by).select(*key)
+        batch = batch.join(known, reduce(and_, (batch[k].eqNullSafe(known[k]) for k in key)), "left_anti")
+    written = Observation()
+    # Fixed before appending: the anti join reads the same table.
+    new = stored(complete(batch).dropDuplicates(list(key)).observe(written, F.count("*").alias("rows")), "new")
+    n = written.get["rows"]
     if n:
         write_parquet(new, path, partition_by, mode="append")
     return n

@@ -215,26 +215,36 @@ def file_order_star_load(spark: SparkSession, root: str) -> DataFrame:
 PLAY_KEY = ["session_id", "item_in_session", "start_time"]
 
 
-def keyed_plays(log: DataFrame, songs: DataFrame) -> DataFrame:
-    """NextSong rows with the play key, catalogue ids and month partition columns."""
-    p = plays(log, dedupe=False)
-    m = match_plays(p, catalogue_index(songs))
-    return m.select(
+def play_month() -> dict[str, F.Column]:
+    """The month partition columns of a play."""
+    return {"year": F.year("start_time"), "month": F.month("start_time")}
+
+
+def keyed_plays(log: DataFrame) -> DataFrame:
+    """NextSong rows with the play key and month partition columns, not yet matched."""
+    return plays(log, dedupe=False).select(
         F.col("sessionId").alias("session_id"),
         F.col("itemInSession").alias("item_in_session"),
-        "start_time", "user_id", "level", "song_id", "artist_id", "location",
+        "start_time", "user_id", "level", "song", "artist", "length", "location",
         F.col("userAgent").alias("user_agent"),
-        F.year("start_time").alias("year"), F.month("start_time").alias("month"),
-    )
+    ).withColumns(play_month())
 
 
 def songplays_idempotent_append(spark: SparkSession, root: str) -> DataFrame:
-    """Append three overlapping batches; only keys absent from the target are added."""
+    """Append three overlapping batches; only keys absent from the target are added.
+
+    Plays that the target already holds are not looked up in the catalogue again.
+    """
     log, songs = _inputs(spark, root)
     path = work_path(spark, "idempotent-fact")
     first, _ = split_batches(log)
+
+    def matched(new: DataFrame) -> DataFrame:
+        found = match_plays(new, catalogue_index(songs)).drop("song", "artist", "length")
+        return found.withColumns(play_month())  # worked out anew, so that the joins need not carry it
+
     for batch in (first, log, log):
-        append_new_keys(spark, keyed_plays(batch, songs), path, PLAY_KEY, partition_by=["year", "month"])
+        append_new_keys(spark, keyed_plays(batch), path, PLAY_KEY, ["year", "month"], complete=matched)
     return spark.read.parquet(path).select(*PLAY_KEY, "user_id", "level", "song_id", "artist_id", "location", "user_agent")
 
 
